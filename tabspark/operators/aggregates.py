@@ -22,6 +22,24 @@ from pyspark.sql import functions as F
 _BUCKETS_PER_LOG_UNIT = 64
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                   broadcast_right: bool = False) -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other.
+
+    Grouped statistics keep null as a group of its own, so joining them back
+    must treat null keys as equal.  Spark plans ``<=>`` keys as a hash join.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[F.col(c) for c in right.columns if c not in keys])
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return out
+    return out.drop(*[f"_rk_{k}" for k in keys])
+
+
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Frequency of each non-null value of ``col``."""
     return df.where(F.col(col).isNotNull()).groupBy(col).count()
@@ -69,14 +87,14 @@ def values_at_ranks(df: DataFrame, group_cols: list[str], value: str, targets: D
     in detail; the targets table is small (groups x wanted ranks).
     """
     buckets, vals = ranked_values(df, group_cols, value)
-    tb = targets.join(buckets, group_cols).where(
+    tb = join_null_safe(targets, buckets, group_cols).where(
         (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_n"))
     ).select(*group_cols, "_r", "_b", "_off")
     wanted = tb.select(*group_cols, "_b").distinct()
-    in_wanted = vals.join(F.broadcast(wanted), [*group_cols, "_b"], "left_semi")
+    in_wanted = join_null_safe(vals, wanted, [*group_cols, "_b"], "left_semi", broadcast_right=True)
     before = Window.partitionBy(*group_cols, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = in_wanted.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    hit = ranked.join(F.broadcast(tb), [*group_cols, "_b"]).where(
+    hit = join_null_safe(ranked, tb, [*group_cols, "_b"], broadcast_right=True).where(
         (F.col("_r") >= F.col("_off") + F.col("_before"))
         & (F.col("_r") < F.col("_off") + F.col("_before") + F.col("_cnt")))
     return hit.select(*group_cols, "_r", F.col(value).cast("double").alias("_v"))
@@ -104,7 +122,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
     at = values_at_ranks(df, group_cols, value, targets)
     lo = at.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
     hi = at.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    res = pos.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])
+    res = join_null_safe(join_null_safe(pos, lo, [*group_cols, "_lo"]), hi, [*group_cols, "_hi"])
     res = res.withColumn("_qv", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo")))
     wide = res.groupBy(*group_cols, "n").pivot("_qi", list(range(len(qs)))).agg(F.first("_qv"))
     return wide.select(*group_cols, F.col("n").cast("bigint").alias("n"),
@@ -164,7 +182,8 @@ def box_stats(df: DataFrame, group_cols: list[str], value: str, k: float = 1.5)
         joined = df.where(v.isNotNull())
     else:
         lower, upper = F.col("lower"), F.col("upper")
-        joined = df.where(v.isNotNull()).join(F.broadcast(b.select(*group_cols, "lower", "upper")), group_cols)
+        joined = join_null_safe(df.where(v.isNotNull()), b.select(*group_cols, "lower", "upper"), group_cols,
+                                broadcast_right=True)
     extra = joined.groupBy(*group_cols).agg(
         F.min(F.when(v >= lower, v)).cast("double").alias("lower_whisker"),
         F.max(F.when(v <= upper, v)).cast("double").alias("upper_whisker"),
@@ -172,7 +191,7 @@ def box_stats(df: DataFrame, group_cols: list[str], value: str, k: float = 1.5)
     if not group_cols:
         row = extra.collect()[0]
         return b.withColumns({k_: F.lit(row[k_]) for k_ in ("lower_whisker", "upper_whisker", "outliers")})
-    return b.join(extra, group_cols)
+    return join_null_safe(b, extra, group_cols)
 
 
 def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:

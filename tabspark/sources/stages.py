@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 
 # Options shared by CSV writers and readers, so a written stage reads back
 # unchanged: quotes are doubled inside quoted fields, a null is an empty
-# unquoted field and an empty string is a quoted empty field.
+# unquoted field, an empty string is a quoted empty field, and leading or
+# trailing white space is kept (Spark trims it on write by default).
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-               "nullValue": "", "emptyValue": '""'}
+               "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
