@@ -34,6 +34,7 @@ from tabspark.operators.aggregates import (
 )
 from tabspark.operators.columns import conform_versions, fill_text, impute_mean
 from tabspark.operators.encode import category_vocabularies, multi_hot_map, one_hot_map, token_vocabulary
+from tabspark.operators.impute import impute_knn
 from tabspark.operators.sampling import sample_n
 from tabspark.session import stage_path
 from tabspark.sources.stages import read_csv, write_csv
@@ -240,6 +241,15 @@ def salary_impute_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return impute_mean(survey_cohort(spark, source_dir), [m for m, _ in MIDPOINTS])
 
 
+def salary_knn_impute(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The cohort with missing midpoints filled from the ``k`` most similar rows.
+
+    Similarity is the NaN-aware Euclidean distance over the three midpoints
+    present in both rows; see ``tabspark.operators.impute``.
+    """
+    return impute_knn(survey_cohort(spark, source_dir), [m for m, _ in MIDPOINTS], "response_id", k)
+
+
 # ---------------------------------------------------------------- profiles
 
 def survey_completeness_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -110,3 +110,67 @@ def test_impute_mean(spark, odd_dir):
     for c in ["YearsCodeProAvg", "OrgSizeAvg", "AgeAvg"]:
         mean = cohort[c].mean()
         assert np.allclose(filled[c].fillna(-1), cohort[c].fillna(mean).fillna(-1))
+
+
+def _brute_knn_fill(rows: list[dict], cols: list[str], k: int) -> list[dict]:
+    """Pairwise kNN imputation in plain Python, the definition itself."""
+    means = {}
+    for c in cols:
+        vals = [r[c] for r in rows if r[c] is not None]
+        means[c] = sum(vals) / len(vals) if vals else None
+    out = []
+    for r in rows:
+        filled = dict(r)
+        for c in cols:
+            if r[c] is not None:
+                continue
+            cand = []
+            for o in rows:
+                if o[c] is None:
+                    continue
+                shared = [x for x in cols if r[x] is not None and o[x] is not None]
+                if not shared:
+                    continue
+                d = math.sqrt(len(cols) / len(shared) * sum((r[x] - o[x]) ** 2 for x in shared))
+                cand.append((d, o["id"], o[c]))
+            cand.sort(key=lambda t: (t[0], t[1]))
+            near = cand[:k]
+            filled[c] = sum(v for _, _, v in near) / len(near) if near else means[c]
+        out.append(filled)
+    return out
+
+
+def test_knn_impute_matches_pairwise_definition(spark):
+    from tabspark.operators.impute import impute_knn
+
+    cols = ["a", "b", "c"]
+    # Small invented rows: repeated patterns, repeated rows, equal distances,
+    # a row with no coordinates and a column with a single value.
+    data = [(1, 1.0, None, 3.0), (2, 1.0, None, 3.0), (3, 2.0, 5.0, None), (4, None, None, None),
+            (5, 1.0, 4.0, 3.0), (6, 1.0, 4.0, 3.0), (7, 3.0, 4.0, 1.0), (8, 0.0, 6.0, 5.0),
+            (9, 2.0, 5.0, 2.0), (10, None, 5.0, None), (11, 4.0, None, 4.0), (12, 1.0, 4.0, 3.0),
+            (13, 2.0, 3.0, 2.0), (14, 0.0, 4.0, 4.0), (15, 5.0, 5.0, 5.0), (15, 5.0, 5.0, 5.0)]
+    df = spark.createDataFrame(data, "id long, a double, b double, c double")
+    got = sorted(impute_knn(df, cols, "id", k=3).collect(), key=lambda r: (r["id"], r["a"] or 0))
+    want = sorted(_brute_knn_fill([dict(zip(["id"] + cols, t)) for t in data], cols, 3),
+                  key=lambda r: (r["id"], r["a"] or 0))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        for c in cols:
+            assert g[c] == pytest.approx(w[c]), (g, w)
+
+
+def test_salary_knn_impute_matches_pairwise(spark, mid_dir):
+    cols = ["YearsCodeProAvg", "OrgSizeAvg", "AgeAvg"]
+    cohort = survey.survey_cohort(spark, mid_dir).select("response_id", *cols).collect()
+    got = survey.salary_knn_impute(spark, mid_dir).select("response_id", *cols).collect()
+    rows = [{"id": r["response_id"], **{c: r[c] for c in cols}} for r in cohort]
+    want = _brute_knn_fill(rows, cols, 5)
+
+    def key(r):
+        return tuple([r["response_id"] if "response_id" in r else r["id"]]
+                     + [round(r[c], 9) if r[c] is not None else -1 for c in cols])
+
+    got_keys = sorted(key(r.asDict()) for r in got)
+    want_keys = sorted(key(r) for r in want)
+    assert got_keys == want_keys
