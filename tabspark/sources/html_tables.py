@@ -42,6 +42,12 @@ def parse_first_table(pages: DataFrame, html: str = "html") -> DataFrame:
     texts of the table's first row; every later ``tr`` is a data row of
     cleaned ``td`` texts.
     """
+    # Parsing is CPU-bound per page: a few large files would otherwise be
+    # parsed by a few tasks, so they are spread over the cluster's cores.
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
     h = F.col(html)
     visible = F.regexp_replace(F.regexp_replace(h, _COMMENT, ""), _SCRIPT, "")
     parsed = pages.withColumn("_visible", visible)
@@ -69,8 +75,11 @@ def table_rows(parsed: DataFrame, keep: list[str], header_map: dict[str, str]) -
 
     A cell missing from a short row, or a header the table lacks, is null.
     """
-    ok = parsed.where(F.col("_reason").isNull())
-    exploded = ok.select(*keep, "_headers", F.posexplode("_rows").alias("_pos", "_cells"))
+    # Rejected pages are skipped by exploding nothing for them rather than by
+    # a filter: a filter on ``_reason`` would be pushed below the parse with
+    # the whole regular-expression pipeline inlined, parsing every page again.
+    usable = F.when(F.col("_reason").isNull(), F.col("_rows"))
+    exploded = parsed.select(*keep, "_headers", F.posexplode(usable).alias("_pos", "_cells"))
 
     def cell(header: str) -> Column:
         idx = F.array_position(F.col("_headers"), header)
@@ -82,4 +91,6 @@ def table_rows(parsed: DataFrame, keep: list[str], header_map: dict[str, str]) -
 
 def rejects(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Pages without a usable table, with the reason."""
-    return parsed.where(F.col("_reason").isNotNull()).select(*keep, F.col("_reason").alias("reason"))
+    # Exploded rather than filtered, for the reason given in ``table_rows``.
+    reason = F.when(F.col("_reason").isNotNull(), F.array(F.col("_reason")))
+    return parsed.select(*keep, F.explode(reason).alias("reason"))
