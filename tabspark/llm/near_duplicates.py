@@ -164,9 +164,8 @@ def near_duplicates(df: DataFrame) -> DataFrame:
 def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the members of every bucket until no two of them can be linked by a pair not yet seen."""
     spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, label long")
-    step, pivots_each = 0, 4
+    step, pivots_each = 0, 1
     while True:
         labelled = members.join(labels, members["class"] == labels["node"], "left").select(
             *members.columns, F.coalesce("label", "class").alias("label"))
@@ -190,9 +189,10 @@ def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
                .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
                .select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long"))
         new = staged.write(new, f"found-{step}")
-        links = links.union(new)
         if not new.isEmpty():
-            labels = components(staged, links, f"components-{step}")
+            # What earlier links connect is held by one link from each node to its label.
+            known = labels.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
+            labels = components(staged, known.union(new), f"components-{step}")
         done = pivots.select("bucket", F.col("pivot").alias("class"))
         members = staged.write(members.join(pivots.select("bucket").distinct(), "bucket", "left_semi")
                                .join(done, ["bucket", "class"], "left_anti"), f"members-{step}")

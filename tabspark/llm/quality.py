@@ -106,6 +106,16 @@ def judge(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) ->
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
+def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``df`` that no rule rejects, with its columns.
+
+    Rows go by an explode of nothing, because Spark would push a filter below the
+    measures and there compute each of them anew inside the next.
+    """
+    judged = judge(df.select(F.struct("*").alias("_row"), F.col(text)), text, rules)
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("_row"))).alias("_row")).select("_row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The measures and the verdict of every document."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
