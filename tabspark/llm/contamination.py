@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.near_duplicates import few
+from tabspark.llm.staging import Staged
 
 WINDOW = 8
 #: This share of a question's windows must line up with a document.
@@ -63,6 +64,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.countDistinct("item_place").alias("n_found"), F.min("item_place").alias("first"),
                   F.max("item_place").alias("last"))
              .where(F.col("n_found") >= LEAST_SHARE * F.col("item_windows")))
+    found = Staged(documents.sparkSession, "contamination").write(found, "found")
     words = lambda text: F.split(F.lower(plain(text)), " ")
     items = benchmark.select("item_id", words(F.col("text")).alias("item_words"),
                              F.split(template(F.col("text")), " ").alias("item_template")).distinct()
