@@ -52,9 +52,9 @@ def count_tokens(df: DataFrame, text: str, definition: str, cache: str) -> DataF
                  pa.array(encoder(definition).count(batch["text"]), pa.int64())],
                 ["content", "tokenizer", "n_tokens"])
 
-    # Of the copies of a text only the row with the least hash is encoded.
+    # Of the copies of a text only the row with the least hash is encoded, once if it is repeated.
     texts = df.select(whole.alias("text"), row.alias("_row"))
-    (texts.join(misses, "_row").select("_content", "text").mapInArrow(encode, CACHE_SCHEMA)
+    (texts.join(misses, "_row").dropDuplicates(["_row"]).select("_content", "text").mapInArrow(encode, CACHE_SCHEMA)
      .write.mode("append").parquet(cache))
     return keys.join(stored(), "_content").drop("_row", "_content")
 
