@@ -7,10 +7,9 @@ there are coordinates, each further round fills one for certain.  Two sketches
 agree in a coordinate with the probability of their texts' Jaccard similarity.
 
 Texts with equal sets of shingles form one class before anything is compared.
-Classes that agree in a whole band of coordinates are candidates.  Inside a
-bucket of candidates a few pivots at a time are compared with all others on
-full sets.  A bucket is finished when its classes are connected or all compared,
-so large groups of copies take a number of pairs in proportion to their size.
+Classes that agree in a whole band of coordinates are candidates, and links
+between them are confirmed on full sets.  Large groups of copies take a number of
+comparisons in proportion to their size.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tabspark.llm import wordhash
 from tabspark.llm.components import components
@@ -161,42 +161,62 @@ def near_duplicates(df: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", label.alias("component_id"), (F.col("doc_id") == label).alias("kept")))
 
 
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            .join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long"))
+
+
+def alike(size: str, other: str) -> Column:
+    """Whether sets of these sizes can share enough."""
+    return 100 * F.least(size, other) >= LEAST_SHARED * F.greatest(size, other)
+
+
 def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare the members of every bucket until no two of them can be linked by a pair not yet seen."""
-    spark = members.sparkSession
-    labels = spark.createDataFrame([], "node long, label long")
-    step, pivots_each = 0, 1
-    while True:
-        labelled = members.join(labels, members["class"] == labels["node"], "left").select(
-            *members.columns, F.coalesce("label", "class").alias("label"))
-        # The member with the least hash in each of a few parts of a bucket is a pivot.
-        part = F.pmod(F.xxhash64("class", F.lit(step)), F.lit(pivots_each))
-        tops = labelled.groupBy("bucket", part.alias("part")).agg(
-            F.min(F.struct(F.xxhash64("class").alias("order"), "class", "size", "label")).alias("top"),
-            F.min("label").alias("low"), F.max("label").alias("high"))
-        pivots = (tops.groupBy("bucket").agg(F.collect_list("top").alias("tops"), F.min("low").alias("low"), F.max("high").alias("high"))
-                  .where("low < high").select("bucket", F.explode("tops").alias("top"))
-                  .select("bucket", F.col("top.class").alias("pivot"), F.col("top.size").alias("pivot_size"),
-                          F.col("top.label").alias("pivot_label")))
-        pivots = staged.write(pivots, f"pivots-{step}")
-        if pivots.isEmpty():
-            return labels
-        apart = F.col("label") != F.col("pivot_label")
-        alike = (100 * F.least("size", "pivot_size") >= LEAST_SHARED * F.greatest("size", "pivot_size"))
-        pairs = (labelled.join(pivots, "bucket").where(apart & alike)
-                 .select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct())
-        new = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-               .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-               .select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long"))
-        new = staged.write(new, f"found-{step}")
-        if not new.isEmpty():
-            # What earlier links connect is held by one link from each node to its label.
-            known = labels.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
-            labels = components(staged, known.union(new), f"components-{step}")
-        done = pivots.select("bucket", F.col("pivot").alias("class"))
-        members = staged.write(members.join(pivots.select("bucket").distinct(), "bucket", "left_semi")
-                               .join(done, ["bucket", "class"], "left_anti"), f"members-{step}")
-        step, pivots_each = step + 1, pivots_each * 4
+    """(node, label) of linked classes.
+
+    First all members of a bucket are compared with one of them, which connects
+    most groups of copies.  Where a bucket still holds unconnected classes, a link
+    between two of them needs a shared shingle among the rarest quarter of each
+    set.  So passages that many texts share bring no pairs about, and nothing is lost.
+    """
+    pivots = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("class").alias("order"), "class", "size")).alias("top"))
+              .select("bucket", F.col("top.class").alias("b"), F.col("top.size").alias("other")))
+    pairs = members.join(pivots, "bucket").where((F.col("class") != F.col("b")) & alike("size", "other"))
+    links = staged.write(confirmed(pairs.select(F.col("class").alias("a"), "b"), sets), "pivot-links")
+    labels = components(staged, links, "first")
+    labelled = members.join(few(labels), members["class"] == labels["node"], "left").withColumn("label", F.coalesce("label", "class"))
+    apart = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    left = staged.write(labelled.join(apart.select("bucket"), "bucket", "left_semi").select("class", "size", "label").distinct(), "left")
+    rare = staged.write(rare_shingles(left, sets), "rare")
+    counted = rare.groupBy("shingle", "label").count().groupBy("shingle").agg(
+        F.max_by("label", "count").alias("top"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    # Of two classes with different labels at least one does not bear the commonest label of the shingle.
+    minor = rare.join(counted, "shingle").where("label != top").select(
+        "shingle", F.col("class").alias("b"), F.col("size").alias("other"), F.col("label").alias("other_label"))
+    pairs = rare.join(minor, "shingle").where((F.col("label") != F.col("other_label")) & alike("size", "other"))
+    more = staged.write(confirmed(pairs.select(F.col("class").alias("a"), "b"), sets), "rare-links")
+    known = labels.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
+    return components(staged, known.union(more), "last")
+
+
+def rare_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each class the rarest shingles, one more than may be missing from a set that is alike enough."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, shingles in enumerate(batch["shingles"]):
+                own = pa.array(np.frombuffer(shingles.as_buffer(), np.int64))
+                same = [pa.repeat(batch[c][k], len(own)) for c in ("class", "size", "label")]
+                yield pa.RecordBatch.from_arrays([*same, own], ["class", "size", "label", "shingle"])
+
+    every = (sets.withColumnRenamed("doc_id", "class").join(few(classes), "class").select("class", "size", "label", "shingles")
+             .mapInArrow(spread, "class long, size long, label long, shingle long"))
+    every = every.join(every.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")), "shingle")
+    place = F.row_number().over(Window.partitionBy("class").orderBy("texts", "shingle"))
+    enough = F.col("size") - F.ceil(F.col("size") * LEAST_SHARED / 100) + 1
+    return every.withColumn("place", place).where(F.col("place") <= enough).drop("place", "texts")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
