@@ -16,7 +16,6 @@ projection, so the table is scanned once for all years.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from tabspark.operators.encode import category_vocabularies, multi_hot_map, one_
 from tabspark.operators.impute import impute_knn
 from tabspark.operators.sampling import sample_n
 from tabspark.session import stage_path
+from tabspark.sources import storage
 from tabspark.sources.stages import read_csv, write_csv
 from tabspark.sources.tables import read_table
 
@@ -107,15 +107,15 @@ def survey_years_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
 def survey_year_refresh(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """Replace one year's rows in the stored raw stage; other years stay as stored.
 
-    The stage is partitioned by ``Year`` and written with dynamic partition
-    overwrite, so only the ``Year=<year>`` folder is rewritten and a rerun
-    gives the same stage.  A missing stage is first built in full.
+    The stage is partitioned by ``Year``, and only the ``Year=<year>`` folder is
+    overwritten.  So a rerun gives the same stage, and a year that the source no
+    longer has is emptied.  A missing stage is first built in full.
     """
     path = raw_stage_path(spark, source_dir)
-    if not os.path.exists(path):
+    if not storage.exists(spark, path):
         write_csv(build_survey_merge(spark, source_dir), path, partition_by=["Year"])
     fresh = build_survey_merge(spark, source_dir, [year])
-    write_csv(fresh, path, partition_by=["Year"], replace_partitions=True)
+    write_csv(fresh.drop("Year"), f"{path}/Year={year}")
     return read_csv(spark, path, RAW_SCHEMA)
 
 

@@ -73,5 +73,6 @@ def stage_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
     Stages from different input folders never overwrite each other.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if "://" in source_dir or source_dir.startswith("file:") else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(work_root(spark), "stages", tag, name)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.text import strip_tags, trim_space
 
-_COMMENT = r"(?s)<!--.*?(-->|$)"
-_SCRIPT = r"(?is)<script\b.*?(</script\s*>|$)"
+# One pattern, so that whichever opens first hides what stands inside it.
+_HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)"
 _TABLE = r"(?is)<table\b[^>]*>(.*?)(</table\s*>|$)"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
 _HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)(?=</th\s*>|<th\b|<td\b|</tr\s*>|$)"
@@ -39,8 +39,8 @@ def parse_first_table(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``_reason``, ``_headers`` and ``_rows`` (cells per data row) to pages.
 
     ``_reason`` is null for a usable page.  Headers are the cleaned ``th``
-    texts of the table's first row; every later ``tr`` is a data row of
-    cleaned ``td`` texts.
+    texts of the whole table; every ``tr`` after the first is a data row of
+    cleaned ``td`` texts, unless it holds headers only.
     """
     # Parsing is CPU-bound per page: a few large files would otherwise be
     # parsed by a few tasks, so they are spread over the cluster's cores.
@@ -49,15 +49,16 @@ def parse_first_table(pages: DataFrame, html: str = "html") -> DataFrame:
     if pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores)
     h = F.col(html)
-    visible = F.regexp_replace(F.regexp_replace(h, _COMMENT, ""), _SCRIPT, "")
+    visible = F.regexp_replace(h, _HIDDEN, "")
     parsed = pages.withColumn("_visible", visible)
     has_table = F.col("_visible").rlike(r"(?i)<table\b")
     table = F.regexp_extract(F.col("_visible"), _TABLE, 1)
     rows = F.regexp_extract_all(table, F.lit(_ROW), 1)
     parsed = parsed.withColumn("_trs", F.when(has_table, rows))
-    headers = _cells(F.element_at(F.col("_trs"), 1), _HEADER_CELL)
-    data = F.transform(F.slice(F.col("_trs"), 2, F.greatest(F.size("_trs") - 1, F.lit(0))),
-                       lambda r: _cells(r, _DATA_CELL))
+    headers = F.flatten(F.transform("_trs", lambda r: _cells(r, _HEADER_CELL)))
+    later = F.slice(F.col("_trs"), 2, F.greatest(F.size("_trs") - 1, F.lit(0)))
+    only_headers = lambda r: r.rlike(r"(?i)<th\b") & ~r.rlike(r"(?i)<td\b")
+    data = F.transform(F.filter(later, lambda r: ~only_headers(r)), lambda r: _cells(r, _DATA_CELL))
     parsed = parsed.withColumn("_headers", F.when(F.size("_trs") > 0, headers)
                                .otherwise(F.array().cast("array<string>")))
     parsed = parsed.withColumn("_rows", F.when(F.size("_trs") > 1, data)

@@ -8,6 +8,7 @@ overwrite, so that refreshing one slice never rewrites the others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options shared by CSV writers and readers, so a written stage reads back
@@ -18,6 +19,10 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true
                "nullValue": "", "emptyValue": '""',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# What a quoted empty field is read as, before it becomes an empty string: the
+# reader would otherwise keep the two quotes or make it a null.
+_EMPTY = "\u0001"
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet stage at ``path`` with ``df`` (zstd, dictionary pages)."""
@@ -58,8 +63,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Columns come back in the order of ``schema`` even when some of them are
     partition columns encoded in folder names.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS | {"emptyValue": _EMPTY})
     if schema is not None:
         df = reader.schema(schema).csv(path)
-        return df.select(*[f.name for f in schema.fields])
-    return reader.option("inferSchema", str(bool(infer)).lower()).csv(path)
+        df = df.select(*[f.name for f in schema.fields])
+    else:
+        df = reader.option("inferSchema", str(bool(infer)).lower()).csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(f"`{c}`") != _EMPTY, F.col(f"`{c}`")).when(F.col(f"`{c}`") == _EMPTY, "")
+                           for c in text})

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabspark.plans.pay import PAY_COLUMNS, extract_rows, type_pay_rows
 from tabspark.plans.survey import RAW_COLUMNS, harmonise
 from tabspark.session import stage_path
+from tabspark.sources import storage
 from tabspark.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
@@ -42,7 +43,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int
     schema = spark.read.parquet(path).schema
     folder, base = os.path.split(path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
-    if os.path.isdir(path):
+    if storage.is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", base).parquet(folder)
 
@@ -69,7 +70,7 @@ def run_stream(stream: DataFrame, transform, sinks: dict[str, str], checkpoint:
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """All committed batches of a sink, without the batch column."""
-    if not os.path.exists(path):
+    if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
