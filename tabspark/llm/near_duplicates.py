@@ -173,6 +173,11 @@ def alike(size: str, other: str) -> Column:
     return 100 * F.least(size, other) >= LEAST_SHARED * F.greatest(size, other)
 
 
+def least_shared(size: Column, other: Column) -> Column:
+    """How many shingles sets of these sizes share at least when they are alike enough."""
+    return F.ceil((size + other) * LEAST_SHARED / (100 + LEAST_SHARED))
+
+
 def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, label) of linked classes.
 
@@ -192,10 +197,18 @@ def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
     rare = staged.write(rare_shingles(left, sets), "rare")
     counted = rare.groupBy("shingle", "label").count().groupBy("shingle").agg(
         F.max_by("label", "count").alias("top"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    marked = staged.write(rare.join(counted, "shingle").withColumn("minor", F.col("label") != F.col("top"))
+                          .select("shingle", "class", "size", "label", "place", "minor"), "marked")
+    # The smaller of two sets has its first shared shingle among still fewer of its rarest ones.
+    small = marked.where(F.col("place") <= F.col("size") - least_shared(F.col("size"), F.col("size")) + 1)
+    large = marked.select("shingle", F.col("class").alias("b"), F.col("size").alias("other"), F.col("label").alias("other_label"),
+                          F.col("place").alias("other_place"), F.col("minor").alias("other_minor"))
+    shared = least_shared(F.col("size"), F.col("other"))
+    fits = ((F.col("size") <= F.col("other")) & (F.col("label") != F.col("other_label")) & alike("size", "other")
+            & (F.col("place") <= F.col("size") - shared + 1) & (F.col("other_place") <= F.col("other") - shared + 1))
     # Of two classes with different labels at least one does not bear the commonest label of the shingle.
-    minor = rare.join(counted, "shingle").where("label != top").select(
-        "shingle", F.col("class").alias("b"), F.col("size").alias("other"), F.col("label").alias("other_label"))
-    pairs = rare.join(minor, "shingle").where((F.col("label") != F.col("other_label")) & alike("size", "other"))
+    pairs = (small.where("minor").join(large, "shingle").where(fits)
+             .union(small.where("not minor").join(large.where("other_minor"), "shingle").where(fits)))
     more = staged.write(confirmed(pairs.select(F.col("class").alias("a"), "b"), sets), "rare-links")
     known = labels.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
     return components(staged, known.union(more), "last")
@@ -216,7 +229,7 @@ def rare_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
     every = every.join(every.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")), "shingle")
     place = F.row_number().over(Window.partitionBy("class").orderBy("texts", "shingle"))
     enough = F.col("size") - F.ceil(F.col("size") * LEAST_SHARED / 100) + 1
-    return every.withColumn("place", place).where(F.col("place") <= enough).drop("place", "texts")
+    return every.withColumn("place", place).where(F.col("place") <= enough).drop("texts")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
