@@ -37,7 +37,10 @@ MOST_SENT = 1_000_000
 
 _HASH_BITS = np.uint64(48)
 _EMPTY = np.uint64(2**64 - 1)
+#: A set is also described by how often, odd or even, its shingles fall on each bit of this many 64-bit words.
+PARITY_WORDS = 8
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, bands array<long>"
+SET_SCHEMA = "doc_id long, shingles binary, parity array<long>"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,9 +114,17 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in wordhash.batches(batch["text"]):
             shingles, starts = shingle_sets(data, offsets)
-            parts = [shingles[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(parts)), pa.array(parts, pa.binary())],
-                                             ["doc_id", "shingles"])
+            sets = [shingles[a:b] for a, b in zip(starts[:-1], starts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(row, len(sets)), pa.array([x.tobytes() for x in sets], pa.binary()),
+                 pa.array([parity(x) for x in sets], pa.list_(pa.int64()))], ["doc_id", "shingles", "parity"])
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Two sets differ in at least as many shingles as these bits differ."""
+    bits = PARITY_WORDS * 64
+    at = (wordhash.mix(shingles) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +164,7 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     shared = staged.write(shared, "buckets")
     members = staged.write(banded.join(few(shared), "bucket").distinct(), "members")
     candidates = staged.write(members.select(F.col("class").alias("doc_id")).distinct(), "candidates")
-    sets = staged.write(texts.join(few(candidates), "doc_id").mapInArrow(full_sets, "doc_id long, shingles binary")
+    sets = staged.write(texts.join(few(candidates), "doc_id").mapInArrow(full_sets, SET_SCHEMA)
                         .dropDuplicates(["doc_id"]), "sets")
     labels = compare(staged, members, sets)
     label = F.coalesce("label", "class", "doc_id")
@@ -178,6 +189,12 @@ def least_shared(size: Column, other: Column) -> Column:
     return F.ceil((size + other) * LEAST_SHARED / (100 + LEAST_SHARED))
 
 
+def close() -> Column:
+    """Whether the parity bits leave it possible that two sets share enough; true of all pairs that do."""
+    differing = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS))
+    return differing * (100 + LEAST_SHARED) <= (F.col("size") + F.col("other")) * (100 - LEAST_SHARED)
+
+
 def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, label) of linked classes.
 
@@ -185,6 +202,7 @@ def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
     most groups of copies.  Where a bucket still holds unconnected classes, a link
     between two of them needs a shared shingle among the rarest quarter of each
     set.  So passages that many texts share bring no pairs about, and nothing is lost.
+    Parity bits rule out most pairs around a large group of copies before they leave the join.
     """
     pivots = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("class").alias("order"), "class", "size")).alias("top"))
               .select("bucket", F.col("top.class").alias("b"), F.col("top.size").alias("other")))
@@ -198,14 +216,16 @@ def compare(staged: Staged, members: DataFrame, sets: DataFrame) -> DataFrame:
     counted = rare.groupBy("shingle", "label").count().groupBy("shingle").agg(
         F.max_by("label", "count").alias("top"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
     marked = staged.write(rare.join(counted, "shingle").withColumn("minor", F.col("label") != F.col("top"))
-                          .select("shingle", "class", "size", "label", "place", "minor"), "marked")
+                          .join(sets.select(F.col("doc_id").alias("class"), "parity"), "class")
+                          .select("shingle", "class", "size", "label", "place", "minor", "parity"), "marked")
     # The smaller of two sets has its first shared shingle among still fewer of its rarest ones.
     small = marked.where(F.col("place") <= F.col("size") - least_shared(F.col("size"), F.col("size")) + 1)
     large = marked.select("shingle", F.col("class").alias("b"), F.col("size").alias("other"), F.col("label").alias("other_label"),
-                          F.col("place").alias("other_place"), F.col("minor").alias("other_minor"))
+                          F.col("place").alias("other_place"), F.col("minor").alias("other_minor"),
+                          F.col("parity").alias("other_parity"))
     shared = least_shared(F.col("size"), F.col("other"))
     fits = ((F.col("size") <= F.col("other")) & (F.col("label") != F.col("other_label")) & alike("size", "other")
-            & (F.col("place") <= F.col("size") - shared + 1) & (F.col("other_place") <= F.col("other") - shared + 1))
+            & (F.col("place") <= F.col("size") - shared + 1) & (F.col("other_place") <= F.col("other") - shared + 1) & close())
     # Of two classes with different labels at least one does not bear the commonest label of the shingle.
     pairs = (small.where("minor").join(large, "shingle").where(fits)
              .union(small.where("not minor").join(large.where("other_minor"), "shingle").where(fits)))

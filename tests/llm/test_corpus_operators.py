@@ -50,6 +50,14 @@ def test_every_coordinate_of_a_sketch_fills():
     assert filled.tolist() == [True, False, True]
 
 
+def test_parity_bits_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        one, other = (rng.choice(4000, size, replace=False).astype(np.uint64) for _ in range(2))
+        bits = np.bitwise_count(near_duplicates.parity(one) ^ near_duplicates.parity(other)).sum()
+        assert bits <= len(np.setxor1d(one, other))
+
+
 def test_reparameterised_questions_are_found(spark):
     question = "A train leaves Lyon at 9 and drives 120 km in 3 hours; how far does it drive in 7 hours if Marta slows it by 10 percent?"
     changed = question.replace("Marta", "Pavel").replace("120", "250").replace("10 percent", "15 percent")
