@@ -54,7 +54,7 @@ def test_parity_bits_never_exceed_the_difference_of_two_sets():
     rng = np.random.default_rng(3)
     for size in (1, 40, 3000):
         one, other = (rng.choice(4000, size, replace=False).astype(np.uint64) for _ in range(2))
-        bits = np.bitwise_count(near_duplicates.parity(one) ^ near_duplicates.parity(other)).sum()
+        bits = np.bitwise_count((near_duplicates.parity(one) ^ near_duplicates.parity(other)).view(np.uint64)).sum()
         assert bits <= len(np.setxor1d(one, other))
 
 
