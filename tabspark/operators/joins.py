@@ -11,7 +11,7 @@ as a second line of defence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.binning import threshold_score
@@ -32,7 +32,7 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 def hot_keys(df: DataFrame, key: str, min_share: float | None = None,
              max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys of ``df`` holding at least ``min_share`` of its rows.
+    """Keys of ``df`` holding at least ``min_share`` of its rows with a key, found in one pass.
 
     The default share is half a shuffle partition's fair share, so a key is
     hot when it alone would overload a task.  At most ``max_keys`` keys, the
@@ -42,13 +42,13 @@ def hot_keys(df: DataFrame, key: str, min_share: float | None = None,
     if min_share is None:
         min_share = 1.0 / (2 * _shuffle_partitions(spark))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * min_share))
-    rows = (counts.where(F.col("count") >= threshold)
+    seen = Observation()
+    rows = (counts.observe(seen, F.sum("count").alias("total"))
             .orderBy(F.desc("count")).limit(max_keys).collect())
-    return [r[key] for r in rows]
+    if not rows:
+        return []
+    threshold = max(2, int(seen.get["total"] * min_share))
+    return [r[key] for r in rows if r["count"] >= threshold]
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",

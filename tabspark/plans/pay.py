@@ -22,7 +22,7 @@ from tabspark.operators.regression import OneHotOLS, regression_metrics
 from tabspark.operators.sampling import train_test_split
 from tabspark.session import stage_path
 from tabspark.sources.html_tables import parse_first_table, rejects, table_rows
-from tabspark.sources.stages import read_csv, write_csv, write_parquet
+from tabspark.sources.stages import new_version, read_csv, write_csv, write_parquet
 from tabspark.sources.tables import read_table
 
 ROW_COLUMNS = ["page_id", "row_number", "State", "Annual_Salary", "Monthly_Pay", "Weekly_Pay", "Hourly_Wage",
@@ -79,7 +79,7 @@ def pay_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows, bad = extract_rows(_pages(spark, source_dir))
     write_parquet(bad, stage_path(spark, source_dir, "pay_rejects"))
-    path = stage_path(spark, source_dir, "pay_table")
+    path = new_version(stage_path(spark, source_dir, "pay_table"))
     write_csv(type_pay_rows(rows).select(*PAY_COLUMNS), path)
     return read_csv(spark, path, PAY_SCHEMA)
 

@@ -37,7 +37,7 @@ from tabspark.operators.impute import impute_knn
 from tabspark.operators.sampling import sample_n
 from tabspark.session import stage_path
 from tabspark.sources import storage
-from tabspark.sources.stages import read_csv, write_csv
+from tabspark.sources.stages import new_version, read_csv, write_csv
 from tabspark.sources.tables import read_table
 
 MIDPOINTS = [("YearsCodeProAvg", "YearsCodePro"), ("OrgSizeAvg", "OrgSize"), ("AgeAvg", "Age")]
@@ -199,10 +199,9 @@ def widen(raw: DataFrame) -> DataFrame:
 
 
 def survey_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the wide stage from the stored raw stage, store it as CSV, read back."""
-    raw = survey_merge(spark, source_dir)
-    path = stage_path(spark, source_dir, "survey_wide")
-    write_csv(widen(raw), path)
+    """Build the wide stage, store it as CSV and read it back typed."""
+    path = new_version(stage_path(spark, source_dir, "survey_wide"))
+    write_csv(widen(build_survey_merge(spark, source_dir)), path)
     return read_csv(spark, path, WIDE_SCHEMA)
 
 
@@ -232,8 +231,8 @@ def cohort_from_wide(wide: DataFrame) -> DataFrame:
 
 
 def survey_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The encoded salary cohort, built from the stored wide stage."""
-    return cohort_from_wide(survey_wide(spark, source_dir))
+    """The encoded salary cohort, read straight from the responses."""
+    return cohort_from_wide(widen(build_survey_merge(spark, source_dir)).select(*WIDE_COLUMNS))
 
 
 def salary_impute_mean(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ Stages:
   experience, on titles with a runtime, stored as Parquet.
 
 Each job takes the folder holding the input tables and returns a DataFrame.
-Jobs that need a stage rebuild it from the tables and store it under the
+Jobs that need a stage rebuild it from the tables and store a new copy under the
 session's shared folder (see ``tabspark.session.stage_path``); reading the
-stored stage back also cuts the lineage for the steps that follow.
+stored copy back also cuts the lineage for the steps that follow.  Jobs that
+need no cast read the ratings and basics alone.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tabspark.operators.sampling import (
     kfold_assign, sample_fraction, stratified_cap, train_test_split,
 )
 from tabspark.session import stage_path
-from tabspark.sources.stages import read_parquet, write_parquet
+from tabspark.sources.stages import new_version, read_parquet, write_parquet
 from tabspark.sources.tables import read_dump, read_table
 
 # Cast lists are display names joined with this separator.
@@ -66,7 +67,7 @@ def typed_basics(basics: DataFrame) -> DataFrame:
 def typed_title_basics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The basics dump with declared types, stored as a Parquet stage."""
     typed = typed_basics(read_dump(spark, source_dir, "title_basics"))
-    path = stage_path(spark, source_dir, "typed_title_basics")
+    path = new_version(stage_path(spark, source_dir, "typed_title_basics"))
     write_parquet(typed, path)
     return read_parquet(spark, path)
 
@@ -130,6 +131,14 @@ def title_dump_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merging
 
+def rated_titles(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per title present in both ratings and basics, without its cast."""
+    return ratings.select("tconst", "averageRating", "numVotes").join(
+        basics.select("tconst", "primaryTitle",
+                      coerce_numeric("runtimeMinutes", "double").alias("runtimeMinutes"), "genres"),
+        "tconst")
+
+
 def merge_titles(basics: DataFrame, ratings: DataFrame, names: DataFrame,
                  principals: DataFrame) -> DataFrame:
     """One row per title present in both ratings and basics, with its cast.
@@ -144,10 +153,7 @@ def merge_titles(basics: DataFrame, ratings: DataFrame, names: DataFrame,
     hold a large share of all credits.  Aggregating per title before the
     final join keeps the join one-to-one.
     """
-    titles = ratings.select("tconst", "averageRating", "numVotes").join(
-        basics.select("tconst", "primaryTitle",
-                      coerce_numeric("runtimeMinutes", "double").alias("runtimeMinutes"), "genres"),
-        "tconst")
+    titles = rated_titles(basics, ratings)
     credits = principals.select("tconst", "ordering", "nconst") \
         .join(titles.select("tconst"), "tconst", "left_semi")
     named = skew_join(credits, names.select("nconst", "primaryName"), "nconst", "inner")
@@ -160,18 +166,23 @@ def merge_titles(basics: DataFrame, ratings: DataFrame, names: DataFrame,
     return titles.join(cast, "tconst", "left").select(*MERGED_COLUMNS)
 
 
-def build_title_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged titles as a lazy plan over the four dumps."""
+def _rated_dumps(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (read_dump(spark, source_dir, "title_basics", ["tconst", "primaryTitle", "runtimeMinutes", "genres"]),
+            read_dump(spark, source_dir, "title_ratings", ["tconst", "averageRating", "numVotes"]))
+
+
+def build_title_merge(spark: SparkSession, source_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """The merged titles as a lazy plan over the four dumps; with ``only``, those whose ``tconst`` it holds."""
+    basics, ratings = _rated_dumps(spark, source_dir)
     return merge_titles(
-        read_dump(spark, source_dir, "title_basics", ["tconst", "primaryTitle", "runtimeMinutes", "genres"]),
-        read_dump(spark, source_dir, "title_ratings", ["tconst", "averageRating", "numVotes"]),
+        basics, ratings if only is None else ratings.join(only, "tconst", "left_semi"),
         read_dump(spark, source_dir, "name_basics", ["nconst", "primaryName"]),
         read_dump(spark, source_dir, "title_principals", ["tconst", "ordering", "nconst"]))
 
 
 def title_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the four title dumps and store the merged stage (replacing it)."""
-    path = stage_path(spark, source_dir, "title_merged")
+    """Merge the four title dumps and store the result as the current merged stage."""
+    path = new_version(stage_path(spark, source_dir, "title_merged"))
     write_parquet(build_title_merge(spark, source_dir), path)
     return read_parquet(spark, path)
 
@@ -212,7 +223,7 @@ def cast_experience_by_person_id(spark: SparkSession, source_dir: str) -> DataFr
     Credits are principal rows of merged titles, with or without a name
     row; a person's frequency is their number of such credits.
     """
-    titles = build_title_merge(spark, source_dir).select("tconst")
+    titles = rated_titles(*_rated_dumps(spark, source_dir)).select("tconst")
     credits = read_dump(spark, source_dir, "title_principals", ["tconst", "nconst"]) \
         .join(titles, "tconst", "left_semi").where(F.col("nconst").isNotNull())
     counts = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("credits"))
@@ -244,11 +255,8 @@ def add_title_features(merged: DataFrame) -> DataFrame:
 
 def title_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the augmented title stage from the stored merged stage."""
-    title_merge(spark, source_dir)
-    merged = read_parquet(spark, stage_path(spark, source_dir, "title_merged"),
-                          ["tconst", "primaryTitle", "runtimeMinutes", "numVotes", "averageRating",
-                           "num_actors", "actor_names", "genres"])
-    path = stage_path(spark, source_dir, "title_features")
+    merged = title_merge(spark, source_dir)
+    path = new_version(stage_path(spark, source_dir, "title_features"))
     write_parquet(add_title_features(merged), path)
     return read_parquet(spark, path)
 
@@ -257,12 +265,13 @@ def title_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merged_titles_head(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` merged titles by key."""
-    return title_merge(spark, source_dir).orderBy("tconst").limit(n)
+    first = rated_titles(*_rated_dumps(spark, source_dir)).select("tconst").orderBy("tconst").limit(n)
+    return build_title_merge(spark, source_dir, first).orderBy("tconst").limit(n)
 
 
 def top_voted_titles(spark: SparkSession, source_dir: str, k: int = 25) -> DataFrame:
     """The ``k`` merged titles with the most votes, ranked (ties by key)."""
-    top = title_merge(spark, source_dir).orderBy(F.desc("numVotes"), "tconst").limit(k)
+    top = rated_titles(*_rated_dumps(spark, source_dir)).orderBy(F.desc("numVotes"), "tconst").limit(k)
     w = Window.orderBy(F.desc("numVotes"), "tconst")
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
                       "tconst", "primaryTitle", "numVotes", "averageRating")
@@ -283,7 +292,7 @@ def rating_bin_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def genre_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genre of the merged titles: titles, mean rating, votes and runtime."""
-    merged = title_merge(spark, source_dir)
+    merged = rated_titles(*_rated_dumps(spark, source_dir))
     per = merged.select("tconst", "averageRating", "numVotes", "runtimeMinutes",
                         F.explode(F.array_distinct(split_pieces("genres", GENRE_SEP))).alias("genre"))
     return per.groupBy("genre").agg(

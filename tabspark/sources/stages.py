@@ -1,16 +1,23 @@
 """Sinks for stored stages: Parquet and CSV, with typed read-back.
 
-A stage is replaced as a whole (``mode('overwrite')``) or, for stages
-partitioned by a column, one partition at a time with dynamic partition
-overwrite, so that refreshing one slice never rewrites the others.
+Most jobs store each copy of a stage in a folder of its own (``new_version``), so
+a result that still reads an earlier copy stays valid while another job runs.
+``newest_version`` finds the current copy; older ones are left for the owner of
+the working folder to delete.  A stage that is refreshed in place, such as the
+raw survey rows, is replaced as a whole or one partition at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabspark.sources import storage
+
 # Options shared by CSV writers and readers, so a written stage reads back
 # unchanged: quotes are doubled inside quoted fields, a null is an empty
 # unquoted field, an empty string is a quoted empty field, and leading or
@@ -24,6 +31,17 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true
 _EMPTY = "\u0001"
 
 
+def new_version(stage: str) -> str:
+    """A new folder for one more copy of ``stage``."""
+    return f"{stage}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_version(spark: SparkSession, stage: str) -> str | None:
+    """The latest copy of ``stage`` that was written to its end, or None."""
+    done = [name for name in storage.folders(spark, stage) if storage.exists(spark, f"{stage}/{name}/_SUCCESS")]
+    return f"{stage}/{max(done)}" if done else None
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet stage at ``path`` with ``df`` (zstd, dictionary pages)."""
     writer = (df.write.mode("overwrite").option("compression", "zstd")

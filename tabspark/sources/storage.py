@@ -26,6 +26,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isDirectory()
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it does not exist."""
+    system, target = _locate(spark, path)
+    if not system.exists(target):
+        return []
+    return [found.getPath().getName() for found in system.listStatus(target) if found.isDirectory()]
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store one line of text at ``path``, replacing an earlier one."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -12,6 +12,7 @@ import pandas as pd
 
 from tabspark import presets as P
 from tabspark.plans import pay
+from tabspark.sources.stages import newest_version
 from tests.sqlcheck import assert_same
 
 
@@ -131,7 +132,7 @@ def test_pay_table_types_and_round_trip(spark, odd_dir):
     assert np.allclose(merged.Hourly_Wage.fillna(-1), want.astype(float).fillna(-1))
     assert (merged.Abbreviation.fillna("") == merged.State.map(P.STATE_CODES).fillna("")).all()
     inferred = spark.read.options(header=True, inferSchema=True, multiLine=True, escape='"') \
-        .csv(pay.stage_path(spark, odd_dir, "pay_table")).toPandas()
+        .csv(newest_version(spark, pay.stage_path(spark, odd_dir, "pay_table"))).toPandas()
     assert len(inferred) == len(table)
 
 

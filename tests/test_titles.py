@@ -7,8 +7,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabspark.operators.joins import hot_keys
 from tabspark.plans import titles
 from tabspark.plans import titles_sql as S
+from tabspark.sources.stages import newest_version
 from tests.sqlcheck import check_sql
 
 SQL_CASES = [
@@ -97,6 +99,24 @@ def test_split_ignores_partitioning(spark, mid_dir):
     assert set(a.tconst) == set(b.tconst)
 
 
+def test_a_result_outlives_other_jobs(spark, odd_dir):
+    held = titles.title_merge(spark, odd_dir)
+    before = sorted(held.collect(), key=str)
+    titles.title_features(spark, odd_dir)
+    titles.cast_experience(spark, odd_dir)
+    titles.title_merge(spark, odd_dir)
+    assert sorted(held.collect(), key=str) == before
+    stage = titles.stage_path(spark, odd_dir, "title_merged")
+    assert spark.read.parquet(newest_version(spark, stage)).count() == len(before)
+    assert newest_version(spark, stage + "-unknown") is None
+
+
+def test_hot_keys_are_those_with_a_large_share(spark):
+    df = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [(None,)] * 40 + [(str(i),) for i in range(20)], "k string")
+    assert hot_keys(df, "k", 0.2) == ["a", "b"]
+    assert hot_keys(df.limit(0), "k") == []
+
+
 def test_glimpse(spark, odd_dir):
     g = titles.title_glimpse(spark, odd_dir).toPandas()
     assert list(g.column) == titles.MERGED_COLUMNS
