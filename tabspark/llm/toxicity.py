@@ -21,6 +21,8 @@ from tabspark.llm.near_duplicates import few
 ORDERS = (4, 5)
 BUCKET_BITS = 18
 FEATURES = 512
+#: Rows that the regression handles at once.
+BLOCK_ROWS = 2048
 #: The model is fitted on about this many labelled rows at most, drawn by a hash of their doc_id.
 MOST_LABELLED = 40_000
 RIDGE = 1.0
@@ -81,14 +83,24 @@ def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                      ["bucket", "clean", "toxic"])
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 25) -> tuple[np.ndarray, float]:
-    """Weights and bias of a ridge logistic regression, by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-3)
-    w = np.zeros(x.shape[1])
+def logistic(has: np.ndarray, scale: np.ndarray, y: np.ndarray, ridge: float, steps: int = 25) -> tuple[np.ndarray, float]:
+    """Weights and bias of a ridge logistic regression on ``has * scale``, by Newton steps.
+
+    ``has`` holds one bit for each feature.  It is spread out a block of rows at a time,
+    so memory does not grow with the rows.
+    """
+    scale = np.append(scale, 1.0)
+    penalty = np.append(np.full(len(scale) - 1, ridge), 1e-3)
+    w = np.zeros(len(scale))
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-(x @ w)))
-        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        curve, slope = np.diag(penalty), -penalty * w
+        for start in range(0, len(has), BLOCK_ROWS):
+            bits = np.unpackbits(has[start:start + BLOCK_ROWS], axis=1, count=len(scale) - 1)
+            x = np.column_stack([bits, np.ones(len(bits), np.uint8)]) * scale
+            p = 1 / (1 + np.exp(-(x @ w)))
+            curve += (x.T * (p * (1 - p) + 1e-6)) @ x
+            slope += x.T @ (y[start:start + BLOCK_ROWS] - p)
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-5:
             break
@@ -130,8 +142,7 @@ def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> Model:
 
     sample = labelled.mapInArrow(rows, "toxic int, has binary").toArrow()
     has = np.frombuffer(b"".join(sample["has"].to_pylist()), np.uint8).reshape(sample.num_rows, -1)
-    scaled = np.unpackbits(has, axis=1, count=len(best)) * ratio[best].astype(np.float32)
-    weights, bias = logistic(scaled, sample["toxic"].to_numpy(), RIDGE)
+    weights, bias = logistic(has, ratio[best], sample["toxic"].to_numpy(), RIDGE)
     return Model(slot, weights * ratio[best], bias)
 
 
