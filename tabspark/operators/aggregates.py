@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabspark.session import work_root
+
 # Monotone bucketing of doubles for rank offsets: 64 buckets per unit of
 # log1p(|x|), so each bucket spans about 1.6% of the value range it covers.
 _BUCKETS_PER_LOG_UNIT = 64
@@ -61,40 +63,43 @@ def _value_bucket(v: Column) -> Column:
     return F.floor(F.signum(v) * F.log1p(F.abs(v)) * _BUCKETS_PER_LOG_UNIT).cast("long")
 
 
-def ranked_values(df: DataFrame, group_cols: list[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct non-null values per group with their rank ranges.
+def distinct_values(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Distinct non-null values per group with their counts, stored once.
 
-    Returns ``(buckets, values)``.  ``buckets`` has one row per group and value
-    bucket with ``_n`` (rows) and ``_off`` (rows in earlier buckets) plus the
-    group total ``n``.  ``values`` has ``(group..., _b, value, _cnt)``.
+    Columns ``(group..., value, _cnt, _b)``.  All ranks are derived from this
+    reduced table, so the input is scanned a single time.
     """
-    vals = (df.where(F.col(value).isNotNull())
+    work_root(df.sparkSession)
+    return (df.where(F.col(value).isNotNull())
             .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_cnt"))
-            .withColumn("_b", _value_bucket(F.col(value))))
-    buckets = vals.groupBy(*group_cols, "_b").agg(F.sum("_cnt").alias("_n"))
+            .withColumn("_b", _value_bucket(F.col(value))).checkpoint())
+
+
+def bucket_offsets(values: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One row per group and value bucket: ``_n`` rows, ``_off`` rows in earlier buckets, and the group's ``n``."""
+    buckets = values.groupBy(*group_cols, "_b").agg(F.sum("_cnt").alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
+    return buckets.select(
         *group_cols, "_b", "_n",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         F.sum("_n").over(Window.partitionBy(*group_cols)).alias("n"))
-    return buckets, vals
 
 
-def values_at_ranks(df: DataFrame, group_cols: list[str], value: str, targets: DataFrame) -> DataFrame:
+def values_at_ranks(values: DataFrame, buckets: DataFrame, group_cols: list[str], value: str,
+                    targets: DataFrame) -> DataFrame:
     """Value at each 0-based rank in ``targets`` (columns ``group..., _r``).
 
     Adds ``_v`` to ``targets``.  Only buckets holding a target rank are ranked
-    in detail; the targets table is small (groups x wanted ranks).
+    in detail.
     """
-    buckets, vals = ranked_values(df, group_cols, value)
     tb = join_null_safe(targets, buckets, group_cols).where(
         (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_n"))
     ).select(*group_cols, "_r", "_b", "_off")
     wanted = tb.select(*group_cols, "_b").distinct()
-    in_wanted = join_null_safe(vals, wanted, [*group_cols, "_b"], "left_semi", broadcast_right=True)
+    in_wanted = join_null_safe(values, wanted, [*group_cols, "_b"], "left_semi")
     before = Window.partitionBy(*group_cols, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = in_wanted.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    hit = join_null_safe(ranked, tb, [*group_cols, "_b"], broadcast_right=True).where(
+    hit = join_null_safe(ranked, tb, [*group_cols, "_b"]).where(
         (F.col("_r") >= F.col("_off") + F.col("_before"))
         & (F.col("_r") < F.col("_off") + F.col("_before") + F.col("_cnt")))
     return hit.select(*group_cols, "_r", F.col(value).cast("double").alias("_v"))
@@ -112,14 +117,19 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
         # One constant group keeps every internal join keyed.
         out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, qs, names)
         return out.drop("_g")
-    buckets, _ = ranked_values(df, group_cols, value)
+    return _quantiles(distinct_values(df, group_cols, value), group_cols, value, qs, names)
+
+
+def _quantiles(values: DataFrame, group_cols: list[str], value: str,
+               qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    buckets = bucket_offsets(values, group_cols)
     totals = buckets.select(*group_cols, "n").distinct()
     pos = totals.select(*group_cols, "n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("_qi", "_q"))
     pos = pos.withColumn("_pos", F.col("_q") * (F.col("n") - 1)) \
         .withColumn("_lo", F.floor("_pos").cast("long")).withColumn("_hi", F.ceil("_pos").cast("long"))
     targets = pos.select(*group_cols, F.col("_lo").alias("_r")).union(
         pos.select(*group_cols, F.col("_hi").alias("_r"))).distinct()
-    at = values_at_ranks(df, group_cols, value, targets)
+    at = values_at_ranks(values, buckets, group_cols, value, targets)
     lo = at.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
     hi = at.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
     res = join_null_safe(join_null_safe(pos, lo, [*group_cols, "_lo"]), hi, [*group_cols, "_hi"])
@@ -145,9 +155,15 @@ def approx_quantiles(df: DataFrame, group_cols: list[str], value: str,
 
 def iqr_bounds(df: DataFrame, group_cols: list[str], value: str, k: float = 1.5) -> DataFrame:
     """Per group: n, q1, median, q3 and the fences ``q1 - k iqr`` and ``q3 + k iqr``."""
-    q = exact_quantiles(df, group_cols, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return _fenced(exact_quantiles(df, group_cols, value, *_QUARTILES), k)
+
+
+_QUARTILES = ([0.25, 0.5, 0.75], ["q1", "median", "q3"])
+
+
+def _fenced(quartiles: DataFrame, k: float) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
-    return q.withColumns({"iqr": iqr, "lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
+    return quartiles.withColumns({"iqr": iqr, "lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
 
 
 def iqr_filter(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:
@@ -167,30 +183,17 @@ def box_stats(df: DataFrame, group_cols: list[str], value: str, k: float = 1.5)
     """Box-plot numbers per group: quartiles, whiskers and outlier count.
 
     Whiskers are the most extreme values within the fences; outliers are
-    values outside them.  The per-group fences (one row per group) are
-    broadcast back to the values.
+    values outside them.  Everything is read off the distinct values.
     """
-    b = iqr_bounds(df, group_cols, value, k)
-    v = F.col(value)
     if not group_cols:
-        bounds = b.collect()
-        if not bounds:
-            return b.withColumns({"lower_whisker": F.lit(None).cast("double"),
-                                  "upper_whisker": F.lit(None).cast("double"),
-                                  "outliers": F.lit(0).cast("bigint")})
-        lower, upper = F.lit(bounds[0]["lower"]), F.lit(bounds[0]["upper"])
-        joined = df.where(v.isNotNull())
-    else:
-        lower, upper = F.col("lower"), F.col("upper")
-        joined = join_null_safe(df.where(v.isNotNull()), b.select(*group_cols, "lower", "upper"), group_cols,
-                                broadcast_right=True)
-    extra = joined.groupBy(*group_cols).agg(
+        return box_stats(df.withColumn("_g", F.lit(0)), ["_g"], value, k).drop("_g")
+    values = distinct_values(df, group_cols, value)
+    b = _fenced(_quantiles(values, group_cols, value, *_QUARTILES), k)
+    v, lower, upper = F.col(value), F.col("lower"), F.col("upper")
+    extra = join_null_safe(values, b.select(*group_cols, "lower", "upper"), group_cols).groupBy(*group_cols).agg(
         F.min(F.when(v >= lower, v)).cast("double").alias("lower_whisker"),
         F.max(F.when(v <= upper, v)).cast("double").alias("upper_whisker"),
-        F.count_if((v < lower) | (v > upper)).cast("bigint").alias("outliers"))
-    if not group_cols:
-        row = extra.collect()[0]
-        return b.withColumns({k_: F.lit(row[k_]) for k_ in ("lower_whisker", "upper_whisker", "outliers")})
+        F.sum(F.when((v < lower) | (v > upper), F.col("_cnt")).otherwise(0)).cast("bigint").alias("outliers"))
     return join_null_safe(b, extra, group_cols)
 
 

@@ -17,7 +17,7 @@ projection, so the table is scanned once for all years.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,8 @@ from tabspark.functions.text import (
     contains_any, digit_run_mean, flag_column_name, keyword_flag, recode_by_pattern, recode_exact,
 )
 from tabspark.operators.aggregates import (
-    approx_quantiles, box_stats, completeness_by_group, correlation_pairs, exact_quantiles, glimpse,
-    histogram, iqr_bounds, iqr_filter, join_null_safe, kernel_density, ranked_values,
+    approx_quantiles, box_stats, bucket_offsets, completeness_by_group, correlation_pairs, distinct_values,
+    exact_quantiles, glimpse, histogram, iqr_bounds, iqr_filter, join_null_safe, kernel_density,
 )
 from tabspark.operators.columns import conform_versions, fill_text, impute_mean
 from tabspark.operators.encode import category_vocabularies, multi_hot_map, one_hot_map, token_vocabulary
@@ -56,6 +56,8 @@ WIDE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in ("sexuality_grouped", "ethnicity_grouped", "aws")])
 WIDE_COLUMNS = [f.name for f in WIDE_SCHEMA.fields]
 
+# Ranks of one value that a task expands at a time.
+QQ_CHUNK = 10_000
 SALARY_QUARTILES = ([0.25, 0.5, 0.75], ["q25", "q50", "q75"])
 
 
@@ -207,14 +209,14 @@ def survey_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohort
 
-def cohort_from_wide(wide: DataFrame) -> DataFrame:
+def cohort_from_wide(wide: DataFrame, keep_outliers: bool = False) -> DataFrame:
     """The encoded United States salary cohort from wide rows.
 
     Keeps United States rows outside the excluded years with salary above 1,
     adds the gender group and multi-hot developer roles (vocabulary from the
     country and year filtered rows), drops the listed columns, removes
-    salary outliers by the IQR rule and one-hot encodes the remaining text
-    columns (smallest level left out).
+    salary outliers by the IQR rule (unless they are kept) and one-hot encodes
+    the remaining text columns (smallest level left out).
     """
     base = wide.where((F.col("Country") == P.COHORT_COUNTRY)
                       & ~F.col("Year").isin(P.COHORT_EXCLUDED_YEARS))
@@ -223,16 +225,16 @@ def cohort_from_wide(wide: DataFrame) -> DataFrame:
         *base.columns, gender_group().alias("gender_grouped"),
         multi_hot_map("DevType", roles, ";").alias("devtype_flags"))
     rows = rows.drop(*P.COHORT_DROPPED)
-    kept = iqr_filter(rows, "AnnualSalary")
+    kept = rows if keep_outliers else iqr_filter(rows, "AnnualSalary")
     text = [f.name for f in kept.schema.fields if isinstance(f.dataType, T.StringType)]
     vocab = category_vocabularies(kept, text)
     return kept.select("response_id", "Year", "AnnualSalary", *[m for m, _ in MIDPOINTS],
                        "devtype_flags", one_hot_map(vocab).alias("category_flags"))
 
 
-def survey_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+def survey_cohort(spark: SparkSession, source_dir: str, keep_outliers: bool = False) -> DataFrame:
     """The encoded salary cohort, read straight from the responses."""
-    return cohort_from_wide(widen(build_survey_merge(spark, source_dir)).select(*WIDE_COLUMNS))
+    return cohort_from_wide(widen(build_survey_merge(spark, source_dir)).select(*WIDE_COLUMNS), keep_outliers)
 
 
 def salary_impute_mean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,20 +384,23 @@ def qq_points(df: DataFrame, value: str) -> DataFrame:
     """Normal quantile-quantile points of a column, with the reference line.
 
     Values are ranked without a global sort: distinct values carry rank
-    ranges from bucketed counts, and each distinct value expands to its
-    consecutive ranks.  theoretical = inverse normal of ``i / (n + 1)``;
-    line = mean + population sd x theoretical.
+    ranges from bucketed counts.  A range is cut into chunks of bounded length,
+    which are spread over the tasks before they expand, so a very common value
+    is no burden to one of them.  theoretical = inverse normal of
+    ``i / (n + 1)``; line = mean + population sd x theoretical.
     """
-    grouped = df.withColumn("_g", F.lit(0))
-    buckets, vals = ranked_values(grouped, ["_g"], value)
+    values = distinct_values(df.withColumn("_g", F.lit(0)), ["_g"], value)
+    buckets = bucket_offsets(values, ["_g"])
     stats = df.agg(F.count(value).alias("n"), F.avg(value).alias("m"), F.stddev_pop(value).alias("s")).collect()[0]
     n, mean, sd = stats["n"], stats["m"], stats["s"]
-    from pyspark.sql import Window
     before = Window.partitionBy("_g", "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = vals.join(F.broadcast(buckets.select("_g", "_b", "_off")), ["_g", "_b"]) \
-        .withColumn("_start", F.col("_off") + F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + 1)
-    expanded = ranked.select(F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_cnt") - 1)).alias("i"),
-                             F.col(value).cast("double").alias("sample"))
+    ranked = values.join(buckets.select("_g", "_b", "_off"), ["_g", "_b"]) \
+        .withColumn("_start", F.col("_off") + F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + 1) \
+        .withColumn("_last", F.col("_start") + F.col("_cnt") - 1)
+    chunks = ranked.select(F.explode(F.sequence("_start", "_last", F.lit(QQ_CHUNK).cast("long"))).alias("_from"),
+                           "_last", F.col(value).cast("double").alias("sample")).repartition("_from")
+    expanded = chunks.select(
+        F.explode(F.sequence("_from", F.least("_last", F.col("_from") + QQ_CHUNK - 1))).alias("i"), "sample")
     theo = normal_quantile(F.col("i") / F.lit(n + 1))
     return expanded.select(F.col("i").cast("bigint").alias("i"), "sample", theo.alias("theoretical")) \
         .withColumn("line", F.lit(mean) + F.lit(sd) * F.col("theoretical"))

@@ -34,6 +34,8 @@ from tabspark.sources.tables import read_dump, read_table
 
 # Cast lists are display names joined with this separator.
 CAST_SEP = ", "
+# Members with more earlier titles than this are veterans.
+VETERAN_TITLES = 10
 GENRE_SEP = ","
 # Per-class cap of the balanced sample: sample_size 50,000 // 10 classes.
 CLASS_CAP = 50000 // 10
@@ -217,6 +219,37 @@ def person_credit_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
         F.countDistinct("tconst").alias("titles"))
 
 
+def cast_track_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earlier titles of each rated title's cast, and how those were rated.
+
+    Only titles of earlier years count, so the result can serve as a feature of
+    a title at its release.  A person's titles are first summed per year; the
+    running totals then span years, not titles, however busy the person is.
+    A title row that is delivered twice counts as one earlier title.
+    """
+    years = read_dump(spark, source_dir, "title_basics", ["tconst", "startYear"]) \
+        .select("tconst", all_digits_int("startYear").alias("startYear")).where(F.col("startYear").isNotNull())
+    titles = read_dump(spark, source_dir, "title_ratings", ["tconst", "averageRating"]).join(years, "tconst")
+    people = read_dump(spark, source_dir, "name_basics", ["nconst"]).distinct()
+    credits = read_dump(spark, source_dir, "title_principals", ["tconst", "nconst"]) \
+        .join(titles.select("tconst"), "tconst", "left_semi").distinct()
+    cast = skew_join(credits, people, "nconst", "inner").join(titles.distinct(), "tconst")
+    before = Window.partitionBy("nconst").orderBy("startYear").rowsBetween(Window.unboundedPreceding, -1)
+    history = cast.groupBy("nconst", "startYear").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("averageRating").cast("double")).alias("_r"))
+    history = history.select("nconst", "startYear", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior"),
+                             F.sum("_r").over(before).alias("_rated"))
+    members = cast.select("tconst", "startYear", "nconst").distinct().join(history, ["nconst", "startYear"])
+    scored = members.groupBy("tconst", "startYear").agg(
+        F.count(F.lit(1)).alias("_cast"), F.count_if(F.col("_prior") > VETERAN_TITLES).alias("_veterans"),
+        F.count_if(F.col("_prior") == 0).alias("_newcomers"), F.avg("_prior").alias("mean_prior_titles"),
+        F.try_divide(F.sum("_rated"), F.sum("_prior")).alias("prior_rating"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return titles.join(scored, ["tconst", "startYear"], "left").select(
+        "tconst", "startYear", count("_cast").alias("cast_size"), count("_veterans").alias("veterans"),
+        count("_newcomers").alias("newcomers"), "mean_prior_titles", "prior_rating")
+
+
 def cast_experience_by_person_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cast experience keyed on person ids, so namesakes stay apart.
 

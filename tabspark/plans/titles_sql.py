@@ -116,3 +116,26 @@ SELECT genre, count(DISTINCT tconst) AS titles, avg(CAST(averageRating AS DOUBLE
        avg(CAST(numVotes AS DOUBLE)) AS mean_votes, avg(runtimeMinutes) AS mean_runtime
 FROM j GROUP BY genre
 """
+
+# Earlier titles of each rated title's cast, by pairing every title with its members' earlier ones.
+CAST_TRACK_RECORD_SQL = r"""
+WITH t AS (
+  SELECT r.tconst, CAST(trim(b.startYear) AS INTEGER) AS startYear, CAST(r.averageRating AS DOUBLE) AS rating
+  FROM title_ratings r JOIN title_basics b ON r.tconst = b.tconst
+  WHERE regexp_full_match(trim(b.startYear), '[0-9]+')),
+e AS (
+  SELECT DISTINCT t.*, p.nconst FROM t JOIN title_principals p ON t.tconst = p.tconst
+  WHERE p.nconst IN (SELECT nconst FROM name_basics) AND p.nconst NOT IN ('\N', '')),
+m AS (
+  SELECT a.tconst, a.startYear, a.nconst, count(b.tconst) AS prior, sum(b.rating) AS rated
+  FROM (SELECT DISTINCT tconst, startYear, nconst FROM e) a
+  LEFT JOIN e b ON a.nconst = b.nconst AND b.startYear < a.startYear GROUP BY ALL),
+s AS (
+  SELECT tconst, startYear, count(*) AS cast_size, count(*) FILTER (WHERE prior > 10) AS veterans,
+         count(*) FILTER (WHERE prior = 0) AS newcomers, avg(prior) AS mean_prior_titles,
+         sum(rated) / nullif(sum(prior), 0) AS prior_rating
+  FROM m GROUP BY ALL)
+SELECT t.tconst, t.startYear, coalesce(cast_size, 0) AS cast_size, coalesce(veterans, 0) AS veterans,
+       coalesce(newcomers, 0) AS newcomers, mean_prior_titles, prior_rating
+FROM t LEFT JOIN s ON t.tconst = s.tconst AND t.startYear = s.startYear
+"""

@@ -22,6 +22,7 @@ SQL_CASES = [
     ("top_voted_titles", S.TOP_VOTED_TITLES_SQL, ["rank"]),
     ("top_credited_people", S.TOP_CREDITED_PEOPLE_SQL, ["rank"]),
     ("title_genres_long", S.TITLE_GENRES_LONG_SQL, ["tconst", "pos"]),
+    ("cast_track_record", S.CAST_TRACK_RECORD_SQL, None),
     ("genre_rating_summary", S.GENRE_RATING_SUMMARY_SQL, ["genre"]),
 ]
 
