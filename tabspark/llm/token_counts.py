@@ -37,7 +37,7 @@ def count_tokens(df: DataFrame, text: str, definition: str, cache: str) -> DataF
     rest = [c for c in df.columns if c not in (text, "n_tokens")]
     values = [c for c, kind in df.dtypes if not kind.startswith("map")]
     # 96 bits: among many billions of rows, 64 would give some two texts the same number.
-    row = F.struct(F.xxhash64(*values), F.hash(*values))
+    row = F.xxhash64(*values).cast("decimal(20,0)") * F.lit(2**32) + F.hash(*values)
     keys = staged.write(df.select(*rest, row.alias("_row"), content_digest(whole).alias("_content")), "keys")
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
 
