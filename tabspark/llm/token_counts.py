@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.staging import Staged
 from tabspark.llm.tokenizing import encoder, tokenizer_file
+from tabspark.operators.joins import skew_join
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 
@@ -58,7 +59,7 @@ def count_tokens(df: DataFrame, text: str, definition: str, cache: str) -> DataF
     texts = df.select(whole.alias("text"), row.alias("_row"))
     (texts.join(misses, "_row").dropDuplicates(["_row"]).select("_content", "text").mapInArrow(encode, CACHE_SCHEMA)
      .write.mode("append").parquet(cache))
-    return keys.join(stored(), "_content").drop("_row", "_content")
+    return skew_join(keys, stored(), "_content").drop("_row", "_content")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json",
