@@ -23,7 +23,7 @@ from tabspark.llm import wordhash
 from tabspark.llm.ngram_trie import KEY_BITS, LEVELS, Keys, Trie, encode
 from tabspark.llm.staging import Staged
 
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 END = np.uint64(wordhash.hash_text("\x00end"))
 BEGIN = np.uint64(wordhash.hash_text("\x00begin"))
 #: Stands for a null doc_id inside a block.
