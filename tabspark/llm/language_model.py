@@ -130,7 +130,7 @@ def answer_words(table: pa.Table) -> pa.Table:
     """Counts of the words asked; block -1 gets how many words of the shard have each count."""
     keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
     every, total = _summed(keys, [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
-    answers = [total[np.searchsorted(every, k)].astype(np.uint32).tobytes() for k in keys]
+    answers = [total[np.searchsorted(every, k)].tobytes() for k in keys]
     shard = table["shard"][0].as_py()
     spread = np.stack(np.unique(total[total > 0], return_counts=True)).astype(np.int64)
     return pa.table({"block": pa.array([*table["block"].to_pylist(), -1], pa.int64()),
@@ -166,14 +166,14 @@ def scored(shards: int, tokens: int, texts: int, types: int, new: tuple[np.ndarr
         known = np.zeros(len(words))
         for shard, at in enumerate(dealt(words, words, shards)):
             if len(at):
-                known[at] = np.frombuffer(answers["word"][shard], np.uint32)
+                known[at] = np.frombuffer(answers["word"][shard], np.int64)
         distinct, which = pairs(words, stream, before)
         keys, hashes = pair_keys(words, distinct)
         together = np.zeros(len(distinct))
         for shard, at in enumerate(dealt(keys, hashes, shards)):
             if len(at):
                 own, back = np.unique(keys[at], return_inverse=True)
-                together[at] = LEVELS[np.frombuffer(answers["pair"][shard], np.uint8)][back]
+                together[at] = LEVELS[np.frombuffer(answers["pair"][shard], np.uint16)][back]
         alone = (known + ADDED) / (tokens + ADDED * (types + 1))
         context, word = np.divmod(distinct, len(words))
         seen = np.append(known, texts)[context]

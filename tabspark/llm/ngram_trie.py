@@ -15,13 +15,13 @@ import numpy as np
 KEY_BITS = 48
 _HEADER = 16
 
-#: Values up to 159 are exact; each further code stands for a tenth more than the last.
-LEVELS = np.concatenate([np.arange(160), 160 * 1.1 ** np.arange(96)])
+#: Values below 2**15 are exact; the other codes rise by a thousandth each, up to 2**63.
+LEVELS = np.concatenate([np.arange(1 << 15), 2.0 ** np.linspace(15, 63, 1 << 15)])
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
     """The code of the nearest level at or below each count."""
-    return (np.searchsorted(LEVELS, counts, "right") - 1).astype(np.uint8)
+    return (np.searchsorted(LEVELS, counts, "right") - 1).astype(np.uint16)
 
 
 def encode(keys: np.ndarray) -> bytes:
@@ -81,9 +81,9 @@ class Trie:
         self.file.write(coded + quantised(counts).tobytes())
         self.file.flush()
         mapped = np.memmap(self.file, np.uint8, "r")
-        self.keys, self.codes = Keys(mapped[:len(coded)]), mapped[len(coded):]
+        self.keys, self.codes = Keys(mapped[:len(coded)]), mapped[len(coded):].view(np.uint16)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The code of each key's value; 0 if the trie does not have it."""
         at = self.keys.find(keys)
-        return np.where(at >= 0, self.codes[np.maximum(at, 0)], 0) if len(self.codes) else np.zeros(len(at), np.uint8)
+        return np.where(at >= 0, self.codes[np.maximum(at, 0)], 0) if len(self.codes) else np.zeros(len(at), np.uint16)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tabspark.llm import language_model, licenses, quality, toxicity
-from tabspark.llm.ngram_trie import LEVELS, Trie
+from tabspark.llm.ngram_trie import LEVELS, Trie, encode
 from tabspark.llm.token_counts import CACHE_SCHEMA, count_tokens
 from tabspark.llm.tokenizing import Encoder, tokenizer_file
 
@@ -117,6 +117,19 @@ def test_trie_returns_what_it_stores():
     assert not trie.look_up(keys[1::2]).any() and not Trie(keys[:0], counts[:0]).look_up(keys).any()
 
 
+def test_language_model_counts_have_no_ceiling():
+    blocks, most = 3, 2**32 - 1
+    counts = [np.array([x, 1], np.uint32).tobytes() for x in (most,) * blocks]
+    keys = np.array([5, 9], np.uint64)
+    asked = lambda coded: pa.table({"shard": [0] * blocks, "block": list(range(blocks)), "keys": [coded] * blocks, "counts": counts})
+    words = language_model.answer_words(asked(keys.tobytes()))["answer"].to_pylist()
+    assert np.frombuffer(words[0], np.int64).tolist() == [blocks * most, blocks]
+    pairs = language_model.answer_pairs(asked(encode(keys)))["answer"].to_pylist()
+    assert LEVELS[np.frombuffer(pairs[0], np.uint16)] == pytest.approx([blocks * most, blocks], rel=2e-3)
+    trie = Trie(keys, np.array([1_500_000, 14_000_000]))
+    assert LEVELS[trie.look_up(keys)] == pytest.approx([1_500_000, 14_000_000], rel=2e-3)
+
+
 def test_language_model_prefers_familiar_order(spark):
     rng = np.random.default_rng(2)
     ring = "one two three four five six seven eight nine ten".split()
