@@ -2,9 +2,9 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders.  Windows of eight template words are joined by their hash.  Where
-enough windows of a question line up with a document, the values behind the
-placeholders are compared: a re-parameterised question changes each value into
-one other value throughout.  Everything is a DataFrame expression.
+enough windows of a question line up with a document, the words behind them are
+compared: most stand unchanged, or most values become the same other value each
+time.  Different values may become equal.  Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tabspark.llm.staging import Staged
 WINDOW = 8
 #: This share of a question's windows must line up with a document.
 LEAST_SHARE = 0.5
+#: This share of the words must be unchanged, or else of the values consistent.
+LEAST_ALIKE = 0.5
 
 NUMBER, NAME, UNIT = "0", "Xname", "xunit"
 UNITS = ("km|cm|mm|m|miles?|feet|inch|inches|kg|g|mg|pounds?|tons?|l|ml|litres?|liters?|gallons?|"
@@ -49,6 +51,20 @@ def _joined(apart: int) -> Column:
     return F.transform("_hashes", lambda x, i: F.xxhash64(x, F.get("_hashes", i + apart)))
 
 
+def stem(unit: Column) -> Column:
+    """A unit without the ending of its plural."""
+    return F.regexp_replace(unit, "(?<=inch)es$|s$", "")
+
+
+def alike() -> Column:
+    """Whether most of the ``aligned`` words are unchanged, or most ``slots`` change as others with their value do."""
+    same = F.size(F.filter("aligned", lambda x: x["asked"] == x["given"]))
+    times = lambda pair: F.size(F.filter("slots", lambda x: x == pair))
+    commonest = lambda asked: F.array_max(F.transform(F.filter("slots", lambda x: x["asked"] == asked), times))
+    consistent = F.aggregate(F.array_distinct(F.col("slots")["asked"]), F.lit(0), lambda n, asked: n + commonest(asked))
+    return (same >= LEAST_ALIKE * F.size("aligned")) | (consistent >= LEAST_ALIKE * F.size("slots"))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_word, share, n_slots, n_changed) for each question found in a document.
 
@@ -70,15 +86,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                              F.split(template(F.col("text")), " ").alias("item_template")).distinct()
     texts = documents.select("doc_id", "text").join(few(found), "doc_id").withColumn("doc_words", words(F.col("text")))
     lined = texts.drop("text").join(few(items), "item_id")
-    is_slot = lambda i: F.get("item_template", i).isin(NUMBER, NAME.lower(), UNIT)
-    places = F.filter(F.sequence("first", F.col("last") + WINDOW - 1), is_slot)
-    slots = F.transform(places, lambda i: F.struct(F.get("item_words", i).alias("asked"),
-                                                   F.get("doc_words", i + F.col("shift")).alias("given")))
-    distinct = lambda field: F.size(F.array_distinct(F.col("slots")[field]))
-    lined = lined.withColumn("slots", slots).withColumn("pairs", F.size(F.array_distinct("slots")))
-    consistent = (F.col("pairs") == distinct("asked")) & (F.col("pairs") == distinct("given"))
+    kind = lambda i: F.get("item_template", i)
+    value = lambda word, i: F.when(kind(i) == UNIT, stem(word)).otherwise(word)
+    aligned = F.transform(F.sequence("first", F.col("last") + WINDOW - 1), lambda i: F.struct(
+        value(F.get("item_words", i), i).alias("asked"), value(F.get("doc_words", i + F.col("shift")), i).alias("given"),
+        kind(i).isin(NUMBER, NAME.lower(), UNIT).alias("is_slot")))
+    lined = lined.withColumn("aligned", aligned).withColumn("slots", F.filter("aligned", lambda x: x["is_slot"]))
     changed = F.size(F.filter("slots", lambda x: x["asked"] != x["given"]))
-    return (lined.where(consistent | (changed == 0))
+    return (lined.where(alike())
             .groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct((F.col("first") + F.col("shift")).cast("long").alias("first_word"),
                                    (F.col("n_found") / F.col("item_windows")).alias("share"),

@@ -68,11 +68,21 @@ def test_reparameterised_questions_are_found(spark):
         "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(10, question), (11, None), (12, "short one")], "item_id long, text string")
     got = {(row.doc_id, row.item_id): row for row in contamination.contaminated(docs, items).collect()}
-    assert set(got) == {(1, 10), (2, 10)}  # in document 6 the value 9 stands for two values of the question
-    assert got[1, 10].n_changed == 0 and got[2, 10].n_changed == 3
+    assert set(got) == {(1, 10), (2, 10), (6, 10)}  # in document 6 the value 9 stands for two values of the question
+    assert [got[k, 10].n_changed for k in (1, 2, 6)] == [0, 3, 2]
     assert contamination.contaminated(docs.limit(0), items).count() == contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_values_may_change_one_by_one_or_become_equal(spark):
+    pairs = [("The mill was built in 2010 by two brothers and sold again in late 2010 to a bank", ("late 2010", "late 2011")),
+             ("there are 3 apples and 5 pears in a bowl on the table by the door", ("3 apples and 5", "4 apples and 4")),
+             ("it takes 1 hour to walk there and then 3 hours to come back by the river", ("1 hour", "2 hours"))]
+    docs = spark.createDataFrame([(i, text.replace(*change)) for i, (text, change) in enumerate(pairs)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(pairs)], "item_id long, text string")
+    got = {(row.doc_id, row.item_id): row.n_changed for row in contamination.contaminated(docs, items).collect()}
+    assert got == {(0, 0): 1, (1, 1): 2, (2, 2): 1}
+
+
 @pytest.mark.parametrize("capacity", [7, 64])
 def test_best_fit_places_every_piece_once(capacity):
     rng = np.random.default_rng(capacity)
