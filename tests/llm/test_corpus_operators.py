@@ -83,6 +83,25 @@ def test_values_may_change_one_by_one_or_become_equal(spark):
     assert got == {(0, 0): 1, (1, 1): 2, (2, 2): 1}
 
 
+def found_in(spark, pairs):
+    """Which questions are found in the document beside them."""
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(pairs)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(pairs)], "item_id long, text string")
+    return [row.doc_id for row in contamination.contaminated(docs, items).orderBy("doc_id").collect() if row.doc_id == row.item_id]
+
+
+def test_questions_are_found_with_words_added_or_replaced(spark):
+    words = [[f"{letter}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)] for letter in "abcdef"]
+    text = " ".join
+    pairs = [(text(words[0]), text(words[0][:29] + ["more"] + words[0][29:])), (text(words[1][:15]), text(words[1][:7] + words[1][8:15])),
+             (text(words[2][:15]), text(words[2][:7] + ["other"] + words[2][8:15])),
+             ("she pays 900 for the red car and 4 for a map", "she pays 1,200 for the red car and 3.5 for a map"),
+             ("on this day Anna gave a book to her friend", "on this day Eva Maria gave a book to her friend"),
+             ("What is the capital of France?", "It asks: What is the capital of France? Write it down."), ("Define entropy", "now Define entropy"),
+             (text(words[3]), text(words[3][:20] + words[4][:39])), ("7", "there are 9"), ("", ""), (text(words[5][:6]), text(words[5][1:6]))]
+    assert found_in(spark, pairs) == [0, 1, 2, 3, 4, 5, 6]
+
+
 @pytest.mark.parametrize("capacity", [7, 64])
 def test_best_fit_places_every_piece_once(capacity):
     rng = np.random.default_rng(capacity)
