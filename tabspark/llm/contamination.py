@@ -40,8 +40,8 @@ def joined_names(words: Column) -> Column:
     return F.regexp_replace(words, r" (?=\p{Lu}\p{Ll})(?<=(?:^| )\p{Lu}\p{Ll}\p{L}{0,40} )", "_")
 
 
-#: How texts are read.
-READINGS = [joined_names]
+#: How texts are read: with names as placeholders, and with every word in lower case, which finds copies in another case.
+READINGS = [joined_names, F.lower]
 
 
 def template(words: Column) -> Column:
@@ -61,7 +61,7 @@ def window_size(n_words: Column) -> Column:
 
 def windows(df: DataFrame, key: str, sizes: list[int]) -> DataFrame:
     """(key, reading, n_words, size, place, window): the hash of every run of so many template words, for each reading."""
-    df = df.select(key, plain(F.col("text")).alias("_plain")).where("_plain <> ''")
+    df = df.select(key, plain(F.col("text")).alias("_plain"))
     df = df.select(key, *[F.split(template(read(F.col("_plain"))), " ").alias(f"_{k}_0") for k, read in enumerate(READINGS)])
     runs = []
     for k in range(len(READINGS)):
@@ -75,8 +75,9 @@ def windows(df: DataFrame, key: str, sizes: list[int]) -> DataFrame:
             hashes = F.col(f"_{k}_{part}") if part == size else _joined(f"_{k}_{part}", size - part)
             hashes = F.slice(hashes, F.lit(1), F.greatest(F.lit(0), words - size + 1))
             runs.append(F.struct(F.lit(k).alias("reading"), words.alias("n_words"), F.lit(size).alias("size"), hashes.alias("hashes")))
-    return (df.select(key, F.explode(F.array(*runs)).alias("run"))
-            .select(key, "run.reading", "run.n_words", "run.size", F.posexplode("run.hashes").alias("place", "window")))
+    # The hashes get their own column, so that the rows of single runs do not each carry all of them.
+    return (df.select(key, F.explode(F.array(*runs)).alias("run")).select(key, "run.*")
+            .select(key, "reading", "n_words", "size", F.posexplode("hashes").alias("place", "window")))
 
 
 def _joined(hashes: str, apart: int) -> Column:
@@ -110,7 +111,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole.  Texts without words, and null ones, match nothing.  Repeated rows give one
     result.  Other columns are ignored.
     """
-    asked = benchmark.select("item_id", "text").distinct()
+    asked = benchmark.select("item_id", "text").where(plain(F.col("text")) != "").distinct()
     lengths = [F.size(F.split(read(plain(F.col("text"))), " ")) for read in READINGS]
     needed = asked.select(F.explode(F.array(*map(window_size, lengths))).alias("size")).distinct().collect()
     sizes = sorted(row["size"] for row in needed) or [max(WINDOWS.values())]
@@ -125,7 +126,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.collect_set(F.struct("item_place", shift.alias("shift"))).alias("runs"))
              .withColumn("share", n_found / (F.col("n_words") - F.col("size") + 1))
              .where(F.col("share") >= LEAST_SHARE))
-    found = Staged(documents.sparkSession, "contamination").write(found, "found")
+    staged = Staged(documents.sparkSession, "contamination")
+    found = staged.write(found, "found")
 
     def with_words(df: DataFrame, name: str) -> DataFrame:
         """The words of ``text`` and their template, in the reading of each row."""
@@ -134,13 +136,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return df.withColumn(f"{name}_template", F.split(template(F.col("_read")), " ")).drop("text", "_read")
 
     lined = with_words(documents.select("doc_id", "text").join(few(found), "doc_id"), "doc").drop("doc_template")
-    lined = with_words(lined.join(few(asked), "item_id"), "item")
-    return (compared(lined).where(alike())
+    # Stored, so that words are split once for each row and not again wherever they are read.
+    lined = staged.write(with_words(lined.join(few(asked), "item_id"), "item"), "lined")
+    return (compared(lined)
             .withColumn("n_changed", F.size(F.filter("slots", lambda x: x["changed"])))
             .withColumn("first_word", first_word().cast("long"))
             .groupBy("doc_id", "item_id")
             .agg(F.max_by(F.struct("first_word", "share", F.size("slots").alias("n_slots"), "n_changed"),
-                          F.struct("share", -F.col("n_changed"), -F.col("first_word"))).alias("best"))
+                          F.when(alike(), F.struct("share", -F.col("n_changed"), -F.col("first_word")))).alias("best"))
+            .where("best is not null")
             .select("doc_id", "item_id", "best.*"))
 
 

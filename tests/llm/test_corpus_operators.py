@@ -102,6 +102,16 @@ def test_questions_are_found_with_words_added_or_replaced(spark):
     assert found_in(spark, pairs) == [0, 1, 2, 3, 4, 5, 6]
 
 
+def test_questions_are_found_in_any_case_and_spacing(spark):
+    german = "Der Bauer bringt am Morgen den Korb mit Birnen zum Markt und kauft dort ein Brot sowie Milch für die Kinder"
+    named = "at noon Anna gives Ben the key and later Carla asks Dora for it"
+    pairs = [(german, german.lower()), (german, german.upper()),
+             (named, "at noon\nEva gives  Finn the key and later\n\nGreta asks  Hanna for it"),
+             ("the shop is open. Anna buys a pen there and pays", "the shop is open. Zoe buys a pen there and pays"),
+             ("What is the capital of France?", "quiz: what is the capital of france? write it down")]
+    assert found_in(spark, pairs) == [0, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("capacity", [7, 64])
 def test_best_fit_places_every_piece_once(capacity):
     rng = np.random.default_rng(capacity)
