@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tabspark.llm.near_duplicates import few
 from tabspark.llm.staging import Staged
@@ -22,6 +23,9 @@ WINDOWS = {23: 8, 8: 4}
 LEAST_SHARE = 0.5
 #: This share of the words must be unchanged, or else of the values consistent.
 LEAST_ALIKE = 0.5
+#: A run counts only if it holds this share of ordinary words, and a question only if it holds so many of them.
+LEAST_ORDINARY = 0.5
+LEAST_WORDS = 5
 #: Runs line up if words added or left out between them are at most this share of the question.
 SLACK = 0.25
 
@@ -80,6 +84,21 @@ def windows(df: DataFrame, key: str, sizes: list[int]) -> DataFrame:
             .select(key, "reading", "n_words", "size", F.posexplode("hashes").alias("place", "window")))
 
 
+def telling_runs(asked: DataFrame, sizes: list[int]) -> DataFrame:
+    """Runs of the questions that hold enough ordinary words, with their number in each question as ``n_runs``.
+
+    Runs of little but placeholders stand in any table of numbers or list of names.
+    """
+    templates = F.array(*[F.split(template(read(plain(F.col("text")))), " ") for read in READINGS])
+    ordinary = lambda words: F.size(F.filter(words, lambda x: ~x.isin(NUMBER, NAME.lower(), UNIT)))
+    runs = (windows(asked, "item_id", sizes).where(F.col("size") == window_size(F.col("n_words")))
+            .join(asked.select("item_id", templates.alias("_templates")), "item_id").withColumn("_template", F.get("_templates", F.col("reading"))))
+    run = F.slice("_template", F.col("place") + 1, F.col("size"))
+    return (runs.where((ordinary(run) >= LEAST_ORDINARY * F.col("size")) & (ordinary(F.col("_template")) >= LEAST_WORDS))
+            .withColumn("n_runs", F.count(F.lit(1)).over(Window.partitionBy("item_id", "reading", "size")))
+            .drop("_templates", "_template").withColumnRenamed("place", "item_place"))
+
+
 def _joined(hashes: str, apart: int) -> Column:
     return F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(hashes, i + apart)))
 
@@ -108,25 +127,25 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``share`` is the share of the question's runs found, ``n_slots`` the number of
     placeholders among them and ``n_changed`` how many hold another value than the
     question.  Questions of fewer than eight words must stand in the document as a
-    whole.  Texts without words, and null ones, match nothing.  Repeated rows give one
+    whole, and those of fewer than five ordinary words are not searched.  Texts without words, and null ones, match nothing.  Repeated rows give one
     result.  Other columns are ignored.
     """
     asked = benchmark.select("item_id", "text").where(plain(F.col("text")) != "").distinct()
     lengths = [F.size(F.split(read(plain(F.col("text"))), " ")) for read in READINGS]
     needed = asked.select(F.explode(F.array(*map(window_size, lengths))).alias("size")).distinct().collect()
     sizes = sorted(row["size"] for row in needed) or [max(WINDOWS.values())]
-    questions = windows(asked, "item_id", sizes).where(F.col("size") == window_size(F.col("n_words"))).withColumnRenamed("place", "item_place")
+    staged = Staged(documents.sparkSession, "contamination")
+    questions = staged.write(telling_runs(asked, sizes), "questions")
     found = windows(documents.select("doc_id", "text"), "doc_id", sizes).select("doc_id", "place", "window").join(few(questions), "window")
     # Two runs whose shifts differ by no more than the slack share at least one of the overlapping bands.
     shift, slack = F.col("place") - F.col("item_place"), F.ceil(SLACK * F.col("n_words"))
     band = F.floor(shift / slack)
     n_found = F.size(F.array_distinct(F.col("runs")["item_place"]))
     found = (found.withColumn("band", F.explode(F.array(band - 1, band)))
-             .groupBy("doc_id", "item_id", "reading", "n_words", "size", "band")
+             .groupBy("doc_id", "item_id", "reading", "n_words", "size", "n_runs", "band")
              .agg(F.collect_set(F.struct("item_place", shift.alias("shift"))).alias("runs"))
-             .withColumn("share", n_found / (F.col("n_words") - F.col("size") + 1))
+             .withColumn("share", n_found / F.col("n_runs"))
              .where(F.col("share") >= LEAST_SHARE))
-    staged = Staged(documents.sparkSession, "contamination")
     found = staged.write(found, "found")
 
     def with_words(df: DataFrame, name: str) -> DataFrame:

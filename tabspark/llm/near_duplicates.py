@@ -32,8 +32,8 @@ LEAST_SHARED = 75
 #: A pair at the threshold is missed by all bands with a probability of (1 - 0.75**6)**50, or 6 in 100,000.
 BAND_COORDINATES = 6
 BANDS = 50
-#: Up to this many rows (16 MB) are sent to every executor; more are joined by a shuffle.
-MOST_SENT = 1_000_000
+#: Tables of up to this many bytes are sent to every executor; larger ones are joined by a shuffle.
+MOST_SENT = 16_000_000
 
 _HASH_BITS = np.uint64(48)
 _EMPTY = np.uint64(2**64 - 1)
@@ -141,8 +141,12 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def few(df: DataFrame) -> DataFrame:
-    """``df``, marked to be sent to every executor only if it is small."""
-    return F.broadcast(df) if df.limit(MOST_SENT + 1).count() <= MOST_SENT else df
+    """``df``, marked to be sent to every executor only if it is small.  It is read for that, so store it first."""
+    widths = [F.coalesce(F.octet_length(c), F.lit(0)) if kind in ("string", "binary")
+              else F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)) if kind.startswith(("array", "struct", "map"))
+              else F.lit(8) for c, kind in df.dtypes]
+    size = df.limit(MOST_SENT // 8 + 1).agg(F.sum(sum(widths))).first()[0]
+    return F.broadcast(df) if (size or 0) <= MOST_SENT else df
 
 
 def near_duplicates(df: DataFrame) -> DataFrame:

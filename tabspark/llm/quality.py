@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 8
 
-#: The commonest function words of English, German, French and Spanish.
+#: The commonest function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Turkish.
 STOP_WORDS = (
     "the of and a to in is that for it as was with be by on are this or at from "
     "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch "
     "de la le et les des en un du une que est pour qui dans par sur au avec "
-    "el y los se del las con no su al lo como más o pero sus").split()
+    "el y los se del las con no su al lo como más o pero sus "
+    "di il che è e per non una sono della si da "
+    "os do dos em um uma não é para com mais "
+    "het een van dat niet zijn op te voor met "
+    "w i na z że nie się do jest to jak po "
+    "bir ve bu ne için çok ile da daha gibi").split()
+#: Letters of these languages.  Where many others stand, the text is in a language whose function words aren't known.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZäöüßÄÖÜéèêëàâîïôûùçœæÉÈÊËÀÂÎÏÔÛÙÇŒÆñáíóúÑÁÍÓÚìòÌÒãõÃÕąćęłńśźżĄĆĘŁŃŚŹŻğışİĞŞ]]"
 STOP_FORMS = STOP_WORDS + [word.capitalize() for word in STOP_WORDS]
 
 
@@ -39,7 +46,7 @@ RULES = (
     Rule("length", "n_words", None, 20, None),
     Rule("word_length", "word_chars", "n_words", 2, 15),
     Rule("symbols", "n_symbols", "n_words", None, 0.25),
-    Rule("stop_words", "n_stop_words", "n_words", 0.04, None),
+    Rule("stop_words", "n_stop_words", "n_known_words", 0.04, None),
     Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
 )
 
@@ -72,7 +79,10 @@ def measured(df: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_FORMS))).cast("long")})
+        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_FORMS))).cast("long"),
+        "n_other_letters": F.regexp_count(whole, F.lit(OTHER_LETTERS)).cast("long")})
+    known = 100 * F.col("n_other_letters") <= F.col("word_chars")
+    df = df.withColumn("n_known_words", F.when(known, F.col("n_words")).otherwise(0))
     for apart in (1, 2, 4):
         df = df.withColumn("_windows", _joined_hashes("_windows", apart))
     df = df.withColumn("_windows", F.slice("_windows", 1, F.size("_words") - WINDOW + 1))

@@ -26,6 +26,7 @@ BLOCK_ROWS = 2048
 #: The model is fitted on about this many labelled rows at most, drawn by a hash of their doc_id.
 MOST_LABELLED = 40_000
 RIDGE = 1.0
+_PLACES = wordhash.multiplier(np.arange(16))
 SMOOTHING = 1.0
 
 
@@ -34,14 +35,15 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
     data = wordhash._LOWER[data]
     letters = np.flatnonzero((data & 0xC0) != 0x80)
     text_of = np.searchsorted(offsets, letters, "right") - 1
-    up, down = wordhash.powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(wordhash.BYTE_CODES[data] * up[:len(data)], out=total[1:])
-    ends = np.append(letters, len(data))
+    ends = np.append(letters[1:], len(data))
+    code = wordhash.BYTE_CODES[data[letters]]
+    for place in range(1, 4):  # the other bytes of a longer character
+        more = np.flatnonzero(letters + place < ends)
+        code[more] += wordhash.BYTE_CODES[data[letters[more] + place]] * _PLACES[place]
     for order in ORDERS:
         number = max(0, len(letters) - order + 1)
         same = text_of[:number] == text_of[order - 1:order - 1 + number]
-        hashed = wordhash.mix((total[ends[order:order + number]] - total[letters[:number]]) * down[letters[:number]])
+        hashed = wordhash.mix(sum(code[k:k + number] * _PLACES[k + 4] for k in range(order)))
         yield text_of[:number][same], (hashed[same] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
@@ -159,6 +161,17 @@ def score(df: DataFrame, model: Model) -> DataFrame:
     return df.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
 
 
+def keep_clean(df: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``df`` whose ``text`` scores below ``least``, with all their columns."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in wordhash.batches(batch["text"]):
+                yield batch.slice(row, len(offsets) - 1).filter(pa.array(model.score(data, offsets) < least))
+
+    return df.mapInArrow(kept, df.schema)
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document's label is kept from training."""
     return F.crc32(F.col(doc_id).cast("string")) % folds == 0

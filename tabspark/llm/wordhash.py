@@ -1,25 +1,25 @@
 """Words of many texts at once, as 64-bit hashes in NumPy arrays.
 
-The bytes of a batch of texts lie in one Arrow buffer.  A prefix sum of
-``table[byte] * BASE**position`` (modulo 2**64) gives the hash of every word by
-one subtraction, so the cost per byte is a few array operations and no Python
-object is made per word.
+The bytes of a batch of texts lie in one Arrow buffer.  Each byte of a word has a random
+code, which is multiplied by a random number for its place in the word; a word's hash
+is the mixed sum.  So the cost per byte is a few array operations, no Python object is
+made per word, and no pattern of letters makes two words meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Texts are handled together up to this many bytes; one longer text is handled alone, whole.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 BATCH_TEXTS = 50_000
+HASHED_BYTES = 1 << 17
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -41,19 +41,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (BASE, INVERSE):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+def multiplier(place: np.ndarray) -> np.ndarray:
+    """An odd random number for each place in a word."""
+    return mix(place.astype(np.uint64) * np.uint64(BASE) + np.uint64(1)) | np.uint64(1)
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE and its inverse to the powers 0, 1, ...; at least ``size`` of each."""
-    return _powers(max(BATCH_BYTES * 2, 1 << int(size).bit_length()))
+_MULTIPLIERS = multiplier(np.arange(256))
 
 
 def batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -88,11 +81,19 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span."""
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    """A 64-bit hash of the bytes of each span.  Spans are sorted, not empty, and do not overlap."""
+    sums = np.zeros(len(starts), np.uint64)
+    # A few at a time, so that the arrays stay in the processor's cache.
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES), "right"))
+    for first, last in pairwise([0, *cuts[cuts > 0].tolist()]):
+        sizes = ends[first:last] - starts[first:last]
+        begin = np.cumsum(sizes) - sizes
+        at = np.arange(begin[-1] + sizes[-1])
+        place = at - np.repeat(begin, sizes)
+        by_place = _MULTIPLIERS[place] if sizes.max() <= len(_MULTIPLIERS) else multiplier(place)
+        codes = BYTE_CODES[data[at + np.repeat(starts[first:last] - begin, sizes)]]
+        sums[first:last] = np.add.reduceat(codes * by_place, begin)
+    return mix(sums)
 
 
 def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:

@@ -99,7 +99,7 @@ def test_questions_are_found_with_words_added_or_replaced(spark):
              ("on this day Anna gave a book to her friend", "on this day Eva Maria gave a book to her friend"),
              ("What is the capital of France?", "It asks: What is the capital of France? Write it down."), ("Define entropy", "now Define entropy"),
              (text(words[3]), text(words[3][:20] + words[4][:39])), ("7", "there are 9"), ("", ""), (text(words[5][:6]), text(words[5][1:6]))]
-    assert found_in(spark, pairs) == [0, 1, 2, 3, 4, 5, 6]
+    assert found_in(spark, pairs) == [0, 1, 2, 3, 4, 5]  # two words are no question: they stand in any text on their subject
 
 
 def test_questions_are_found_in_any_case_and_spacing(spark):
@@ -207,9 +207,50 @@ def test_chat_repair_does_not_depend_on_the_parts(spark, monkeypatch):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_short_and_numeric_questions_leave_other_texts_alone(spark):
+    scores = "12 to 7 and 31 to 4 and 8 to 15 and 16 to 23 and 42 to 108 and 3 to 9"
+    items = spark.createDataFrame([(1, "Entropy"), (2, "What follows 2 4 8 16 32 64 128 256 512 1024 2048 4096 8192 16384"), (3, "who was the first king of Norway")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "The entropy of a gas rises."), (2, "The games ended 1 3 9 27 81 243 729 5 7 11 13 17 19 23 to our joy"), (3, scores),
+                                  (4, "Tell me: who was the first king of Norway?"), (5, "What follows 2 4 8 16")], "doc_id long, text string")
+    assert [(row.doc_id, row.item_id) for row in contamination.contaminated(docs, items).collect()] == [(4, 3)]
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, small_dir)
     kept = packed.select("doc_id").distinct()
     assert 0.5 * docs.count() < kept.count() < docs.count()
     assert kept.join(docs, "doc_id", "left_anti").isEmpty()
+
+
+def test_pipeline_stages_drop_what_they_should_with_or_without_an_id(spark, tmp_path):
+    # Made-up prose; an invented word stands for insults.
+    rng = np.random.default_rng(8)
+    filler = "the of and to in is was for it with".split()
+    text = lambda: " ".join(w for pair in zip(prose(rng, 60), rng.choice(filler, 60)) for w in pair)
+    question, copied = text(), text()
+    docs = [(i, text() + " grolblax" * (i % 4 == 0), "x") for i in range(200)]
+    odd = {"toxic": text() + " grolblax", "junk": "### " * 50, "leak": text() + " " + question, "copy": copied, "clean": text(), "null": None}
+    docs += [(1000 + i, x, "x") for i, x in enumerate(odd.values())] + [(None, x, "x") for x in odd.values()] + [(2000, copied, "x"), (3, docs[3][1], "x")]
+    folder = str(tmp_path)
+    schema = "doc_id long, text string, lang string"
+    spark.createDataFrame(docs, schema).repartition(3).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, question), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows, kept = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, rows, folder)
+        assert rows.columns == ["doc_id", "text", "lang"]
+        rows.write.parquet(f"{folder}/{name}")
+        rows = spark.read.parquet(f"{folder}/{name}")
+        kept.append([(row.doc_id, row.text) for row in rows.collect() if row.doc_id is None or row.doc_id >= 1000])
+    one = lambda names: {odd[x] for x in names}
+    assert {x for _, x in kept[0]} == one(["junk", "leak", "copy", "clean", "null"])
+    assert {x for _, x in kept[1]} == one(["leak", "copy", "clean"]) and len(kept[1]) == 7
+    assert sorted(x for _, x in kept[2]) == sorted(one(["leak", "copy", "clean"]))
+    assert {x for _, x in kept[3]} == one(["copy", "clean"])
+    assert rows.where("doc_id = 3").count() == 1 and rows.where("doc_id < 200").count() == 150
+    nothing = spark.createDataFrame([], schema)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, folder).count() == 0

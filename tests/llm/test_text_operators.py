@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabspark.llm import language_model, licenses, quality, toxicity
+from tabspark.llm import language_model, licenses, quality, toxicity, wordhash
 from tabspark.llm.ngram_trie import LEVELS, Trie, encode
 from tabspark.llm.token_counts import CACHE_SCHEMA, count_tokens
 from tabspark.llm.tokenizing import Encoder, tokenizer_file
@@ -47,6 +47,17 @@ def test_counts_come_from_the_cache_once_stored(spark, texts, tmp_path):
     assert count_tokens(texts.limit(0), "text", definition, cache).count() == 0
 
 
+def test_patterned_words_have_different_hashes():
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    assert wordhash.hash_text(one) != wordhash.hash_text(other)
+    definition = tokenizer_file(TOKENIZER)
+    library = Tokenizer.from_str(definition)
+    assert [list(x) for x in Encoder(definition).texts_ids(pa.array([one, other]))] == [
+        library.encode(x, add_special_tokens=False).ids for x in (one, other)]
+
+
 def brute_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
@@ -72,6 +83,14 @@ def test_quality_keeps_prose_with_its_own_columns(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, prose, 5), (4, prose, 5)]
 
 
+@pytest.mark.parametrize("text", [
+    "Старый рыбак каждое утро выходил к реке, чтобы проверить сети, а потом долго сидел на берегу и смотрел, как над водой поднимается туман.",
+    "Stary rybak każdego ranka szedł nad rzekę, żeby sprawdzić sieci, a potem długo siedział na brzegu i patrzył, jak nad wodą unosi się mgła.",
+    "Yaşlı balıkçı her sabah ağlarını kontrol etmek için nehre iner, sonra uzun süre kıyıda oturur ve suyun üzerinde yükselen sisi izlerdi, çok sessizdi burası."])
+def test_quality_keeps_prose_in_other_languages(spark, text):
+    assert quality.keep_good(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() == 1
+
+
 def test_licences_find_phrases_and_template_spans(spark):
     mit = licenses.TEMPLATES["mit-text"]
     cases = [(1, "Released under the MIT License. See CC BY or the MIT  license"), (2, None), (3, "nothing of the software here"),
