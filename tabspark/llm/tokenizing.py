@@ -8,7 +8,6 @@ pattern always cuts; any other chunk goes whole through the unchanged tokenizer.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -74,16 +73,16 @@ class Encoder:
         self.full = Tokenizer.from_str(definition)
         self.full.no_padding()
         self.full.no_truncation()
-        model = json.loads(definition)["model"]
-        if model.get("end_of_word_suffix") != WORD_END:
+        if self.full.model.end_of_word_suffix != WORD_END:
             raise ValueError("the tokenizer's pieces must end in </w>, or texts can't be encoded by chunks")
         self.plain = Tokenizer.from_str(definition)
         self.plain.normalizer = None
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.CharDelimiterSplit(" "),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
-        self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(WORD_END)]] = True
+        vocabulary = self.full.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.forget()
 
     def forget(self) -> None:

@@ -65,6 +65,8 @@ def batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, np
         last = min(last, first + BATCH_TEXTS)
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    # Arrow would keep the memory of earlier batches, in each of an executor's workers.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -124,10 +124,22 @@ def test_toxicity_learns_made_up_insults(spark):
     assert len(got) == len(rows) and all(0 <= x <= 1 for x in got.values())
     assert all((got[i] >= 0.5) == (i % 3 == 0) for i in range(0, 300, 5))
     assert got[1000] == got[1001] < 0.5 < got[1002]
+    copies = spark.createDataFrame([(i, rows[3][1], 1) for i in range(2000, 2400)], df.schema)
+    again = toxicity.fit(df.where("doc_id % 5 <> 0").union(copies))
+    assert (again.grams == model.grams).all() and np.allclose(again.weights, model.weights, atol=1e-3)
+    assert toxicity.score(df.limit(0), model).count() == 0
     nothing = toxicity.fit(df.limit(0))
     assert {row.score for row in toxicity.score(df, nothing).collect()} == {0.5}
 
 
+def test_regression_finds_the_least_loss():
+    rng = np.random.default_rng(3)
+    has, y, scale = rng.random((400, 12)) < 0.3, rng.integers(0, 2, 400), rng.normal(size=12)
+    weights, bias = toxicity.logistic(has.sum(axis=1), np.nonzero(has)[1], scale, y, 0.5)
+    p = 1 / (1 + np.exp(-(has * scale @ weights + bias)))
+    assert np.abs((has * scale).T @ (p - y) + 0.5 * weights).max() < 0.1 and abs((p - y).sum()) < 0.1
+
+
 def test_trie_returns_what_it_stores():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 48, 5000, dtype=np.uint64))
     counts = np.arange(len(keys)) % 150 + 1
