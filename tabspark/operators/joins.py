@@ -99,8 +99,8 @@ def member_experience(base: DataFrame, key: str, pieces: DataFrame, member: str
     """Score each ``base`` row by how often its members occur overall.
 
     ``pieces`` holds one ``(key, member)`` row per list member, repeats kept.
-    A member's frequency is its number of pieces (or the given
-    ``frequencies`` table of ``(member, frequency)``).  Per key:
+    A member's frequency is its number of pieces, or that in the given
+    ``frequencies`` table of ``(member, frequency)``, 0 if it isn't there.  Per key:
     ``experienced_actor_count`` counts members with frequency above 10 and
     ``experienced_actors_likert`` scores the mean frequency 5, 4, 3, 2 at 30,
     20, 10, 5 and 1 below.  Rows without members get 0 and 1.
@@ -110,9 +110,10 @@ def member_experience(base: DataFrame, key: str, pieces: DataFrame, member: str
     Frequencies aggregate map-side, so the hot member never reaches a single
     task before the join either.
     """
-    if frequencies is None:
-        frequencies = member_frequency(pieces, member)
-    scored = skew_join(pieces.select(key, member), frequencies, member, "inner")
+    given = frequencies is not None
+    frequencies = frequencies if given else member_frequency(pieces, member)
+    scored = skew_join(pieces.select(key, member), frequencies, member, "left" if given else "inner") \
+        .withColumn("frequency", F.coalesce("frequency", F.lit(0)))
     per_key = scored.groupBy(key).agg(
         F.count_if(F.col("frequency") > EXPERIENCED_ABOVE).alias("experienced_actor_count"),
         F.avg("frequency").alias("_mean_frequency"))

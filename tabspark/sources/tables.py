@@ -46,23 +46,3 @@ def read_dump(spark: SparkSession, source_dir: str, name: str,
         dump_text(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
-
-
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             columns: list[str] | None = None) -> DataFrame:
-    """Read tab-separated dumps with a header, ``\\N`` as null and quoting off.
-
-    Quoting is disabled so that a stray quote cannot swallow the following
-    fields, and only ``\\N`` (not words such as ``NA``) means null.  Gzipped
-    files are read natively.  Columns are read as text by header name and then
-    cast, because a CSV schema would otherwise be matched by position.
-    """
-    df = (spark.read.option("sep", "\t").option("header", True)
-          .option("nullValue", DUMP_NULL).option("quote", "\u0000")
-          .option("inferSchema", False).csv(path))
-    if schema is not None:
-        df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields
-                         if columns is None or f.name in columns])
-    elif columns:
-        df = df.select(*columns)
-    return df
