@@ -6,8 +6,10 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -134,18 +136,26 @@ def contains_any(c: str | Column, needles: Sequence[str]) -> Column:
     return cond
 
 
-_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-             ("&#39;", "'"), ("&apos;", "'"), ("&copy;", "©"), ("&reg;", "®"),
-             ("&#160;", " ")]
+# Names of all character entities that end in a semicolon, from the standard library's table.
+_NAMED = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+
+
+def _decoded(piece: Column) -> Column:
+    """Text that begins with ``&``, with the entity there decoded; unknown ones stay as they are."""
+    name = F.regexp_extract(piece, r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);", 1)
+    code = F.when(name.rlike("^#[xX]"), F.conv(F.substr(name, F.lit(3)), 16, 10)) \
+        .when(name.startswith("#"), F.substr(name, F.lit(2))).try_cast("int")
+    real = (code > 0) & (code < 0x110000) & ~code.between(0xD800, 0xDFFF)
+    text = F.when(real, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")) \
+        .when(~name.startswith("#"), F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), name))
+    return F.coalesce(F.concat(text, F.substr(piece, F.length(name) + 3)), piece)
 
 
 def strip_tags(c: str | Column) -> Column:
-    """Remove markup tags and decode the common character entities."""
+    """Remove markup tags and decode character entities, once: ``&amp;lt;`` becomes the text ``&lt;``."""
     out = F.regexp_replace(_col(c), r"<[^>]*>", "")
-    for ent, ch in _ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    # '&amp;' last so that '&amp;lt;' decodes to the text '&lt;'.
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    pieces = F.transform(F.regexp_extract_all(out, F.lit(r"&[^&]*|^[^&]+"), 0), lambda x: F.when(x.startswith("&"), _decoded(x)).otherwise(x))
+    return F.when(out.contains("&"), F.array_join(pieces, "")).otherwise(out)
 
 
 def trim_space(c: str | Column) -> Column:

@@ -106,11 +106,21 @@ def kfold_assign(df: DataFrame, k: int, key_cols: list[str], seed: int | str = S
 
 
 def stratified_cap(df: DataFrame, group_col: str, cap: int, key_cols: list[str],
-                   seed: int | str = SEED) -> DataFrame:
+                   seed: int | str = SEED, bits: int = 12) -> DataFrame:
     """At most ``cap`` rows per value of ``group_col``; smaller groups stay whole.
 
-    The rank is bucketed within each group too, so one huge class does not
-    end up in one task.
+    Rows are taken in seeded-hash order.  Counts of hash ranges tell which
+    ranges of a group are taken whole and which one is cut, so only the rows of
+    that one are sorted.
     """
-    ranked = seeded_rank(df, seeded_hash(f"cap-{seed}", *key_cols), key_cols, [group_col])
-    return ranked.where(F.col("_rank") <= cap).drop("_rank")
+    work = df.withColumn("_h", seeded_hash(f"cap-{seed}", *key_cols)) \
+        .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 63 - bits)).withColumn("_g", F.col(group_col))
+    before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most (groups x 2^bits) rows; those wholly beyond the cap are left out.
+    ranges = work.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n")) \
+        .select(F.struct("_g", "_b").alias("_range"), "_n", (cap - F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_room")) \
+        .where("_room > 0")
+    taken = work.join(F.broadcast(ranges), F.struct("_g", "_b").eqNullSafe(F.col("_range")))
+    cut = taken.where("_n > _room").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_h", *key_cols))).where("_rank <= _room")
+    return taken.where("_n <= _room").select(*df.columns).union(cut.select(*df.columns))
