@@ -31,20 +31,33 @@ def encode(keys: np.ndarray) -> bytes:
     high = (keys >> np.uint64(8 * low_bytes)).astype(np.int64)
     unary = np.zeros(size + (1 << (KEY_BITS - 8 * low_bytes)), np.uint8)
     unary[high + np.arange(size)] = 1
+    bits = np.packbits(unary, bitorder="little")
     low = np.ascontiguousarray(keys.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :low_bytes]
-    return np.array([size, low_bytes], "<i8").tobytes() + low.tobytes() + np.packbits(unary).tobytes()
+    return np.array([size, low_bytes], "<i8").tobytes() + low.tobytes() + bits.tobytes() + bytes(-len(bits) % 8)
 
 
 class Keys:
-    """Reads the output of ``encode`` in place, from bytes or a mapped file."""
+    """Reads the output of ``encode`` in place, from bytes or a mapped file; pointers are found in the unary bits."""
 
     def __init__(self, data: np.ndarray):
         self.size, self.low_bytes = (int(x) for x in np.frombuffer(data[:_HEADER].tobytes(), "<i8"))
         end = _HEADER + self.size * self.low_bytes
-        self.low = data[_HEADER:end].reshape(self.size, self.low_bytes)
-        bits = self.size + (1 << (KEY_BITS - 8 * self.low_bytes))
-        ones = np.flatnonzero(np.unpackbits(data[end:end + -(-bits // 8)], count=bits))
-        self.high = ones - np.arange(self.size)
+        self.low, self.bits = data[_HEADER:end].reshape(self.size, self.low_bytes), data[end:]
+        self.words = np.frombuffer(self.bits.tobytes(), np.uint64)
+        # Zeros before each word of 64 bits.
+        self.zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(self.words).astype(np.int64))]).astype(np.uint32)
+
+    def before(self, high: np.ndarray) -> np.ndarray:
+        """The number of keys whose high bits are below each value: the ones before so many zeros."""
+        number = np.maximum(high - 1, 0)
+        word = np.searchsorted(self.zeros, number, "right") - 1
+        rest, zeros, place = number - self.zeros[word], ~self.words[word], word * 64
+        for width in (32, 16, 8, 4, 2, 1):
+            here = np.bitwise_count(zeros & np.uint64((1 << width) - 1)).astype(np.int64)
+            after = rest >= here
+            rest, place = rest - here * after, place + width * after
+            zeros = np.where(after, zeros >> np.uint64(width), zeros)
+        return np.where(high > 0, place - number, 0)
 
     def lows(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
         part = self.low[at]
@@ -54,7 +67,9 @@ class Keys:
         return out
 
     def decode(self) -> np.ndarray:
-        return self.high.astype(np.uint64) << np.uint64(8 * self.low_bytes) | self.lows()
+        bits = self.size + (1 << (KEY_BITS - 8 * self.low_bytes))
+        high = np.flatnonzero(np.unpackbits(self.bits, count=bits, bitorder="little")) - np.arange(self.size)
+        return high.astype(np.uint64) << np.uint64(8 * self.low_bytes) | self.lows()
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The position of each key, or -1."""
@@ -62,7 +77,7 @@ class Keys:
             return np.full(len(keys), -1)
         high = (keys >> np.uint64(8 * self.low_bytes)).astype(np.int64)
         wanted = keys & np.uint64((1 << 8 * self.low_bytes) - 1)
-        begin, end = np.searchsorted(self.high, high, "left"), np.searchsorted(self.high, high, "right")
+        begin, end = self.before(high), self.before(high + 1)
         last = end
         while (begin < end).any():
             middle = (begin + end) // 2
