@@ -24,7 +24,7 @@ ORDERS = (4, 5)
 #: An n-gram is a feature if it stands in at least so many different labelled texts.
 LEAST_TEXTS = 4
 #: The model is fitted on about so many bytes of labelled texts at most, drawn by a hash of the text.
-MOST_BYTES = 16_000_000
+MOST_BYTES = 10_000_000
 RIDGE = 0.03
 SMOOTHING = 300.0
 #: N-grams that the regression handles at once.
@@ -98,7 +98,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(grams[0].view(np.int64)), *[pa.array(x) for x in counts[0]]], ["gram", "clean", "toxic"])
 
 
-def minimise(slope_at: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 60, memory: int = 8) -> np.ndarray:
+def minimise(slope_at: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 60, memory: int = 5) -> np.ndarray:
     """The least point of a smooth convex function by limited-memory quasi-Newton steps."""
     x, (value, slope) = start, slope_at(start)
     past: list[tuple[np.ndarray, np.ndarray]] = []
@@ -138,12 +138,12 @@ def logistic(sizes: np.ndarray, at: np.ndarray, scale: np.ndarray, y: np.ndarray
     """
     ends = np.cumsum(sizes)
     cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(at), BLOCK_GRAMS)), len(sizes)))
-    blocks = [(a, b, np.repeat(np.arange(b - a), sizes[a:b])) for a, b in zip(np.append(0, cuts[:-1]), cuts) if b > a]
+    blocks = [(a, b) for a, b in zip(np.append(0, cuts[:-1]), cuts) if b > a]
 
     def slope_at(w: np.ndarray) -> tuple[float, np.ndarray]:
         value, slope, scaled = ridge / 2 * (w[:-1] @ w[:-1]), np.append(ridge * w[:-1], 0.0), w[:-1] * scale
-        for first, last, row in blocks:
-            here = at[ends[first] - sizes[first]:ends[last - 1]]
+        for first, last in blocks:
+            here, row = at[ends[first] - sizes[first]:ends[last - 1]], np.repeat(np.arange(last - first), sizes[first:last])
             odds = w[-1] + np.bincount(row, scaled[here], last - first)
             value += (np.logaddexp(0, odds) - y[first:last] * odds).sum()
             residual = 1 / (1 + np.exp(-np.clip(odds, -500, 500))) - y[first:last]
@@ -192,9 +192,13 @@ def fit(labelled: DataFrame, most_bytes: int = MOST_BYTES) -> Model:
                     ["toxic", "at"])
 
     found = sample.mapInArrow(rows, "toxic int, at binary").toArrow()
-    numbers = np.array([len(x.as_buffer()) // 4 for x in found["at"]])
-    at = np.frombuffer(b"".join(x.as_buffer() for x in found["at"]), np.int32)
-    weights, bias = logistic(numbers, at, ratio, found["toxic"].to_numpy(), RIDGE)
+    numbers = np.array([len(x.as_buffer()) // 4 for x in found["at"]], np.int64)
+    at, y = np.empty(numbers.sum(), np.int32), found["toxic"].to_numpy()
+    for start, number, row in zip(np.cumsum(numbers) - numbers, numbers, found["at"]):
+        at[start:start + number] = np.frombuffer(row.as_buffer(), np.int32)
+    del counted, found, clean, toxic
+    pa.default_memory_pool().release_unused()
+    weights, bias = logistic(numbers, at, ratio, y, RIDGE)
     return Model(features.grams, weights * ratio, bias)
 
 
