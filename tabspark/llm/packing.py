@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.staging import Staged, with_rank
-from tabspark.llm.tokenizing import encoder, tokenizer_file
+from tabspark.llm.tokenizing import Encoder, tokenizer_file
 
 #: Ends every document.
 SEPARATOR = 0
@@ -32,9 +32,10 @@ def document_pieces(df: DataFrame, definition: str, capacity: int) -> DataFrame:
     """Tokenise ``text`` and cut only documents longer than ``capacity``.  A null text is an empty one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(definition).texts_ids(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.texts_ids(batch["text"])):
                 ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]

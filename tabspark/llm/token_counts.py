@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.staging import Staged
-from tabspark.llm.tokenizing import encoder, tokenizer_file
+from tabspark.llm.tokenizing import Encoder, tokenizer_file
 from tabspark.operators.joins import skew_join
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
@@ -49,10 +49,11 @@ def count_tokens(df: DataFrame, text: str, definition: str, cache: str) -> DataF
     misses = keys.groupBy("_content").agg(F.min("_row").alias("_row")).join(stored(), "_content", "left_anti")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch["_content"], pa.array([version] * len(batch), pa.string()),
-                 pa.array(encoder(definition).count(batch["text"]), pa.int64())],
+                 pa.array(encoder.count(batch["text"]), pa.int64())],
                 ["content", "tokenizer", "n_tokens"])
 
     # Of the copies of a text only the row with the least hash is encoded, once if it is repeated.

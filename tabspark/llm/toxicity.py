@@ -215,17 +215,6 @@ def score(df: DataFrame, model: Model) -> DataFrame:
     return df.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
 
 
-def keep_clean(df: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
-    """The rows of ``df`` whose ``text`` scores below ``least``, with all their columns."""
-
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in wordhash.batches(batch["text"]):
-                yield batch.slice(row, len(offsets) - 1).filter(pa.array(model.score(data, offsets) < least))
-
-    return df.mapInArrow(kept, df.schema)
-
-
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document's label is kept from training."""
     return F.crc32(F.col(doc_id).cast("string")) % folds == 0
