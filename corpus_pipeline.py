@@ -26,7 +26,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model scores below one half."""
-    return toxicity.keep_clean(docs, toxicity.trained(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    model = toxicity.trained(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    docs = named(docs)
+    return without(docs, toxicity.score(docs.select(F.col("_id").alias("doc_id"), "text"), model).where("score >= 0.5"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
