@@ -79,10 +79,10 @@ def measured(df: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_FORMS))).cast("long"),
-        "n_other_letters": F.regexp_count(whole, F.lit(OTHER_LETTERS)).cast("long")})
-    known = 100 * F.col("n_other_letters") <= F.col("word_chars")
-    df = df.withColumn("n_known_words", F.when(known, F.col("n_words")).otherwise(0))
+        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_FORMS))).cast("long")})
+    # Letters are counted only where function words are rare.
+    unknown = (10 * F.col("n_stop_words") < F.col("n_words")) & (100 * F.regexp_count(whole, F.lit(OTHER_LETTERS)) > F.col("word_chars"))
+    df = df.withColumn("n_known_words", F.when(unknown, 0).otherwise(F.col("n_words")))
     for apart in (1, 2, 4):
         df = df.withColumn("_windows", _joined_hashes("_windows", apart))
     df = df.withColumn("_windows", F.slice("_windows", 1, F.size("_words") - WINDOW + 1))
