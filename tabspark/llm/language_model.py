@@ -120,16 +120,11 @@ def ask(shards: int, of_pairs: bool) -> Callable:
                     out.append((shard, row["block"], encode(own) if of_pairs else own.tobytes(),
                                 np.add.reduceat(counts[at], first).astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["shard", "block", "keys", "counts"])
-            let_go()
+            wordhash.let_go()
 
     return requests
 
 
-def let_go() -> None:
-    """Give back what Arrow keeps of earlier blocks, so that an executor's workers stay small."""
-    pa.default_memory_pool().release_unused()
-
-
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     every, which = np.unique(np.concatenate(keys), return_inverse=True)
     return every, np.bincount(which, np.concatenate(counts), len(every)).astype(np.int64)
@@ -137,7 +132,7 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 def answer_words(table: pa.Table) -> pa.Table:
     """Counts of the words asked; block -1 gets how many words of the shard have each count."""
-    let_go()
+    wordhash.let_go()
     keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
     every, total = _summed(keys, [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
     answers = [total[np.searchsorted(every, k)].tobytes() for k in keys]
@@ -150,7 +145,7 @@ def answer_words(table: pa.Table) -> pa.Table:
 
 def answer_pairs(table: pa.Table) -> pa.Table:
     """Quantised counts of the pairs asked, looked up in the shard's trie of the pairs in training texts."""
-    let_go()
+    wordhash.let_go()
     keys = [Keys(np.frombuffer(x, np.uint8)).decode() for x in table["keys"].to_pylist()]
     every, total = _summed(keys, [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
     trie = Trie(every[total > 0], total[total > 0])
@@ -170,7 +165,7 @@ def scored(shards: int, tokens: int, texts: int, types: int, new: tuple[np.ndarr
     """Scores of a block's texts from its stream and the answers to both requests."""
 
     def score(table: pa.Table) -> pa.Table:
-        let_go()
+        wordhash.let_go()
         rows = table.to_pylist()
         row = next(x for x in rows if x["kind"] == "block")
         answers = {kind: {x["shard"]: x["answer"] for x in rows if x["kind"] == kind} for kind in ("word", "pair")}

@@ -138,6 +138,7 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = int((both[1:] == both[:-1]).sum())
             kept.append(100 * shared >= LEAST_SHARED * (len(both) - shared))
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        wordhash.let_go()
 
 
 def few(df: DataFrame) -> DataFrame:
@@ -247,6 +248,7 @@ def rare_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
                 own = pa.array(np.frombuffer(shingles.as_buffer(), np.int64))
                 same = [pa.repeat(batch[c][k], len(own)) for c in ("class", "size", "label")]
                 yield pa.RecordBatch.from_arrays([*same, own], ["class", "size", "label", "shingle"])
+            wordhash.let_go()
 
     every = (sets.withColumnRenamed("doc_id", "class").join(few(classes), "class").select("class", "size", "label", "shingles")
              .mapInArrow(spread, "class long, size long, label long, shingle long"))

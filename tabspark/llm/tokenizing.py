@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a ``tokenizers`` file, encoding each distinct piece once per task.
+"""Token ids of whole texts by a ``tokenizers`` file, encoding each distinct piece once per worker.
 
 Byte-pair encoders with word ends never join across white space.  So a text's
 ids are those of its white-space separated chunks, and most chunks repeat.  A
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tabspark.llm import wordhash
 
+# Spark runs a worker on each core, so threads of their own would only take memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 WORD_END = "</w>"
 #: Distinct pieces that an encoder remembers; beyond it, it forgets them all and encodes anew.
 MOST_KNOWN = 500_000
@@ -66,10 +70,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Encoder:
-    """Ids of texts, without added special tokens, truncation or padding.
-
-    It remembers what it has encoded, so each task makes its own, which goes with the task.
-    """
+    """Ids of texts, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
@@ -152,3 +153,9 @@ class Encoder:
             ids = self.ids[np.repeat(self.begin[place] - total[:-1], sizes) + np.arange(total[-1])]
             for begin, end in zip(total[first[:-1]].tolist(), total[first[1:]].tolist()):
                 yield ids[begin:end]
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The worker's encoder for this tokenizer; it keeps what it has learnt from task to task."""
+    return Encoder(definition)

@@ -49,6 +49,11 @@ def multiplier(place: np.ndarray) -> np.ndarray:
 _MULTIPLIERS = multiplier(np.arange(256))
 
 
+def let_go() -> None:
+    """Give back what Arrow keeps of earlier batches, so that an executor's workers stay small."""
+    pa.default_memory_pool().release_unused()
+
+
 def batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts; a null text has no bytes."""
     if isinstance(texts, pa.ChunkedArray):
@@ -65,8 +70,7 @@ def batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, np
         last = min(last, first + BATCH_TEXTS)
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
-    # Arrow would keep the memory of earlier batches, in each of an executor's workers.
-    pa.default_memory_pool().release_unused()
+    let_go()
 
 
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
