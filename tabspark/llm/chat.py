@@ -136,6 +136,11 @@ def open_turn(role: int, first: bool) -> str:
     return ("" if first else "<|end|>\n") + f"<|{NAMES[role]}|>\n"
 
 
+def plain(text: str | None) -> str:
+    """The text with a blank in whatever looks like a marker, so that no text opens or ends a turn."""
+    return (text or "").replace("<|", "< |")
+
+
 def render(bounds: dict[int, tuple[int, int | None]]) -> Callable[[pa.Table], pa.Table]:
     """Repaired turns of a part, each with its piece of the rendered conversation."""
 
@@ -158,7 +163,7 @@ def render(bounds: dict[int, tuple[int, int | None]]) -> Callable[[pa.Table], pa
                     actions.append("join")
                 piece += "\n\n" if step.joined else open_turn(after, before == START and step.inserted is None)
                 out.append({**{c: turn[c] for c in ("conv_id", "turn", "place", "role")}, "repaired_role": NAMES[after],
-                            "action": "+".join(actions) or "keep", "rendered": piece + (turn["text"] or "")})
+                            "action": "+".join(actions) or "keep", "rendered": piece + plain(turn["text"])})
             if goes_on is None:
                 missing = {SYSTEM: [USER, ASSISTANT], USER: [ASSISTANT]}.get(path[-1], [])
                 out[-1]["rendered"] += "".join(open_turn(role, False) for role in missing) + "<|end|>\n"
@@ -176,7 +181,7 @@ def format_conversations(df: DataFrame) -> DataFrame:
 
     ``rendered``, joined in the order of ``place``, is the formatted conversation.  Equal
     rows are one turn.  Turns without a number come last, and ties go by text.
-    A null or unknown role is named by its place, a null text is an empty one, and
+    A null or unknown role is named by its place, a null text is an empty one, ``<|`` in a text becomes ``< |``, and
     turns without a ``conv_id`` form one conversation.  Other columns are ignored.
     """
     staged = Staged(df.sparkSession, "chat")
