@@ -164,3 +164,17 @@ def test_pay_model_laws(spark, odd_dir):
     n = pay.pay_table(spark, odd_dir).where("Annual_Salary IS NOT NULL AND State IS NOT NULL "
                                             "AND Job_Title IS NOT NULL").count()
     assert m.train_rows + m.test_rows == n and m.test_rows == math.ceil(0.3 * n - 1e-9)
+
+
+def test_tiers_and_states_equal_plain_grouping(spark, small_dir):
+    table = pay.pay_table(spark, small_dir).toPandas()
+    tiers = {(r.Job_Title, r.Salary_Tier): (r.rows, r.states) for r in pay.pay_tier_counts(spark, small_dir).collect()}
+    want = table.groupby(["Job_Title", "Salary_Tier"], dropna=False).agg(rows=("page_id", "size"), states=("Abbreviation", "nunique"))
+    none = lambda x: x if isinstance(x, str) else None
+    assert tiers == {(none(a), none(b)): (r.rows, r.states) for (a, b), r in zip(want.index, want.itertuples())}
+    states = {r.Abbreviation: r for r in pay.pay_by_state(spark, small_dir).collect()}
+    assert set(states) == set(table.Abbreviation.dropna())
+    for state, rows in table.groupby("Abbreviation"):
+        got, money = states[state], rows.Annual_Salary.dropna().astype(float)
+        assert (got.rows, got.pages, got.min_annual, got.max_annual) == (len(rows), rows.page_id.nunique(), money.min(), money.max())
+        assert math.isclose(got.mean_annual, money.mean())
