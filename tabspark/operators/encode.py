@@ -1,15 +1,16 @@
 """Feature encoding: multi-hot and one-hot maps, scaling, assembling.
 
-Encodings whose columns depend on the data first fit a vocabulary: one
-distributed ``distinct`` whose result is checked against a cap before it
-reaches the driver, then a single projection applies it.  The encoded
+Encodings whose columns depend on the data first fit a vocabulary with one
+distributed ``distinct``, then a single projection applies it.  The encoded
 values are returned as a ``MAP<STRING,INT>`` column, which keeps the schema
 stable whatever the vocabulary, and can be expanded to plain columns with
-``expand_map``.
+``expand_map``.  Every encoded row holds the whole vocabulary, so one that fits
+into a row also fits the driver.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,26 +18,16 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.arrays import split_pieces
 
-# Vocabularies larger than this are refused rather than collected.
-MAX_VOCABULARY = 10000
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of any number of texts, as a single literal."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
-class VocabularyTooLarge(ValueError):
-    """A data-dependent encoding would create too many columns."""
 
-
-def _check_cap(values: list, cap: int, what: str) -> list:
-    if len(values) > cap:
-        raise VocabularyTooLarge(f"{what}: more than {cap} distinct values")
-    return values
-
-
-def token_vocabulary(df: DataFrame, col: str, sep: str, cap: int = MAX_VOCABULARY,
-                     trim: bool = False) -> list[str]:
+def token_vocabulary(df: DataFrame, col: str, sep: str, trim: bool = False) -> list[str]:
     """Sorted distinct non-empty pieces of ``col`` split on ``sep``."""
     pieces = df.select(F.explode(split_pieces(col, sep, trim)).alias("t")).distinct()
-    rows = pieces.limit(cap + 1).collect()
-    return sorted(_check_cap([r["t"] for r in rows], cap, col))
+    return sorted(r["t"] for r in pieces.collect())
 
 
 def multi_hot_map(col: str | Column, vocabulary: Sequence[str], sep: str) -> Column:
@@ -46,22 +37,21 @@ def multi_hot_map(col: str | Column, vocabulary: Sequence[str], sep: str) -> Col
     """
     c = F.col(col) if isinstance(col, str) else col
     pieces = F.coalesce(split_pieces(c, sep), F.array().cast("array<string>"))
-    keys = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    vals = F.transform(keys, lambda k: F.when(F.array_contains(pieces, k), 1).otherwise(0))
-    return F.map_from_arrays(keys, vals)
+    keys = text_array(vocabulary)
+    # The outer transform splits the text once, not once for every key.
+    vals = F.transform(F.array(pieces), lambda held: F.transform(keys, lambda k: F.array_contains(held, k).cast("int")))
+    return F.map_from_arrays(keys, vals[0])
 
 
-def category_vocabularies(df: DataFrame, cols: Sequence[str], cap: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+def category_vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each column, from one unpivot."""
     if not cols:
         return {}
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols
     ])).alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    rows = long.limit(cap + 1).collect()
-    _check_cap(rows, cap, "categories")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
+    for r in long.collect():
         vocab[r["c"]].append(r["v"])
     return {c: sorted(v) for c, v in vocab.items()}
 
@@ -73,38 +63,18 @@ def one_hot_map(vocabularies: dict[str, list[str]], drop_first: bool = True,
     With ``drop_first`` the smallest level of each column is left out.  Null
     gives zeros.
     """
-    keys, vals = [], []
-    for c, levels in vocabularies.items():
-        kept = levels[1:] if drop_first else levels
-        for v in kept:
-            keys.append(F.lit(f"{c}{prefix_sep}{v}"))
-            vals.append(F.when(F.col(f"`{c}`").cast("string") == v, 1).otherwise(0))
-    if not keys:
+    kept = {c: levels[1:] if drop_first else levels for c, levels in vocabularies.items()}
+    if not any(kept.values()):
         return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*keys), F.array(*vals))
+
+    def flags(c: str) -> Column:
+        return F.transform(text_array(kept[c]), lambda v: F.col(f"`{c}`").cast("string").eqNullSafe(v).cast("int"))
+
+    return F.map_from_arrays(text_array([f"{c}{prefix_sep}{v}" for c, levels in kept.items() for v in levels]),
+                             F.concat(*map(flags, kept)))
 
 
 def expand_map(df: DataFrame, col: str, keys: Sequence[str], default: int = 0) -> DataFrame:
     """Turn map entries into plain columns named by their keys (absent -> default)."""
     return df.withColumns({k: F.coalesce(F.try_element_at(F.col(col), F.lit(k)), F.lit(default))
                            for k in keys})
-
-
-def standardize_columns(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None,
-                        suffix: str = "") -> tuple[DataFrame, dict[str, tuple[float, float]]]:
-    """``(x - mean) / std`` with the population std, fitted on ``fit_on``.
-
-    A constant column is only centred.  Returns the scaled frame and the
-    fitted ``{col: (mean, std)}``, which is small and can be stored.
-    """
-    src = fit_on if fit_on is not None else df
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
-    row = src.agg(*aggs).collect()[0]
-    params = {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in cols}
-    exprs = {}
-    for c, (m, s) in params.items():
-        scale = s if s and s > 0 else 1.0
-        exprs[c + suffix] = (F.col(c).cast("double") - F.lit(m)) / F.lit(scale)
-    return df.withColumns(exprs), params

@@ -18,7 +18,7 @@ from tabspark import presets as P
 from tabspark.functions.binning import bin_labels
 from tabspark.functions.text import clean_currency
 from tabspark.operators.joins import lookup_join
-from tabspark.operators.regression import OneHotOLS, regression_metrics
+from tabspark.operators.regression import TwoFactorOLS, regression_metrics
 from tabspark.operators.sampling import train_test_split
 from tabspark.session import stage_path
 from tabspark.sources.html_tables import parse_first_table, rejects, table_rows
@@ -108,8 +108,7 @@ def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def pay_ols_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares coefficients of annual pay on state and job title."""
     rows = _model_rows(spark, source_dir)
-    model = OneHotOLS(["State", "Job_Title"], TERM_NAMES).fit(rows, "Annual_Salary")
-    return spark.createDataFrame(model.terms(), "term string, coefficient double")
+    return TwoFactorOLS("State", "Job_Title", TERM_NAMES).fit(rows, "Annual_Salary").terms()
 
 
 def pay_model(spark: SparkSession, source_dir: str, test_frac: float = 0.3) -> DataFrame:
@@ -122,7 +121,7 @@ def pay_model(spark: SparkSession, source_dir: str, test_frac: float = 0.3) -> D
     split = train_test_split(rows, test_frac, ["page_id", "row_number"])
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = OneHotOLS(["State", "Job_Title"], TERM_NAMES).fit(train, "Annual_Salary", levels_from=rows)
+    model = TwoFactorOLS("State", "Job_Title", TERM_NAMES).fit(train, "Annual_Salary", levels_from=rows)
     m = regression_metrics(model.predict(test), "Annual_Salary", "prediction")
     n_train = train.count()
     return m.select(F.lit(n_train).cast("bigint").alias("train_rows"), F.col("rows").cast("bigint").alias("test_rows"),
