@@ -54,6 +54,29 @@ def solve_symmetric(system: np.ndarray, right: np.ndarray, sizes: np.ndarray) ->
     return inverse @ right, inverse, vectors[:, ~firm]
 
 
+def term_effects(rows: DataFrame, vector: str, terms: list[str]) -> list[tuple[str, int, float | None, float | None]]:
+    """``(term, rows, coefficient, standard error)`` of a least-squares fit, where ``rows`` counts values other than 0.
+
+    ``vector`` holds the values of ``terms``, an intercept of 1 first, and then the label.  A term that other terms can
+    stand in for has no coefficient of its own and gets nulls; so does every error where no degrees of freedom are left.
+    """
+    size = len(terms)
+
+    def products(batch: pd.DataFrame) -> np.ndarray:
+        values = np.stack(batch[vector].to_list())
+        return np.vstack([values.T @ values, (values != 0).sum(axis=0)])
+
+    sums = summed(rows.select(vector), products, (size + 2, size + 1))
+    system, right, used = sums[:size, :size], sums[:size, size], sums[size + 1]
+    beta, inverse, open_ = solve_symmetric(system, right, np.diag(system))
+    own = np.linalg.norm(open_ * np.sqrt(np.maximum(np.diag(system), 1))[:, None], axis=1) < 1e-6
+    free = used[0] - (size - open_.shape[1])
+    variance = max(0.0, sums[size, size] - beta @ right) / free if free > 0 else None
+    return [(term, int(used[k]), float(beta[k]) if own[k] else None,
+             float(np.sqrt(variance * max(0.0, inverse[k, k]))) if own[k] and variance is not None else None)
+            for k, term in enumerate(terms)]
+
+
 class TwoFactorOLS:
     """Ordinary least squares with an intercept on two one-hot encoded columns.
 

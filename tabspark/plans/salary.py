@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabspark import presets as P
 from tabspark.operators.aggregates import exact_quantiles
 from tabspark.operators.joins import lookup_join
+from tabspark.operators.regression import term_effects
 from tabspark.operators.sampling import train_test_split
 from tabspark.plans import pay, survey
 from tabspark.session import stage_path
@@ -131,3 +132,23 @@ def state_pay_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(of("reported", "n"), F.lit(0)).cast("bigint").alias("reported_rows"),
         of("advertised", "median").alias("advertised_median"), of("reported", "median").alias("reported_median")) \
         .withColumn("gap", F.col("reported_median") - F.col("advertised_median"))
+
+
+def salary_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each answer moves annual salary when all others are held equal, with standard errors.
+
+    A least-squares fit over the cohort, with missing midpoints filled by their means.
+    """
+    path = new_version(stage_path(spark, source_dir, "salary_drivers"))
+    write_parquet(survey.salary_impute_mean(spark, source_dir), path)
+    cohort = read_parquet(spark, path)
+    first = cohort.select(*[F.map_keys(c) for c in FLAGS]).first()
+    schema = "term string, rows long, coefficient double, std_error double"
+    if first is None:
+        return spark.createDataFrame([], schema)
+    filled = cohort.agg(*[F.count(c).alias(c) for c in MIDPOINTS]).first().asDict()
+    numbers = [c for c in MIDPOINTS if filled[c]]
+    terms = ["(intercept)", "Year", *numbers, *[f"DevType_{role}" for role in first[0]], *first[1]]
+    values = F.concat(F.array(F.lit(1.0), (F.col("Year") - 2018).cast("double"), *numbers),
+                      *[F.map_values(c).cast("array<double>") for c in FLAGS], F.array(LABEL))
+    return spark.createDataFrame(term_effects(cohort.select(values.alias("values")), "values", terms), schema)

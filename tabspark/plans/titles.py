@@ -23,13 +23,14 @@ from tabspark.functions.arrays import split_explode, split_pieces
 from tabspark.functions.binning import clamped_floor
 from tabspark.functions.text import all_digits_int, coerce_numeric
 from tabspark.operators.aggregates import glimpse
+from tabspark.operators.changes import table_changes
 from tabspark.operators.encode import multi_hot_map, token_vocabulary
 from tabspark.operators.joins import member_experience, skew_join
 from tabspark.operators.sampling import (
     kfold_assign, sample_fraction, stratified_cap, train_test_split,
 )
 from tabspark.session import stage_path
-from tabspark.sources.stages import new_version, read_parquet, write_parquet
+from tabspark.sources.stages import new_version, newest_version, read_parquet, write_parquet
 from tabspark.sources.tables import read_dump, read_table
 
 # Cast lists are display names joined with this separator.
@@ -189,6 +190,17 @@ def title_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
+def refresh_titles(spark: SparkSession, merged: DataFrame, stage: str) -> DataFrame:
+    """Store newly ``merged`` titles as the current copy of ``stage`` and list the titles that differ from the last copy.
+
+    Without an earlier copy every title is new.  The result stays readable after later refreshes.
+    """
+    before, path = newest_version(spark, stage), new_version(stage)
+    write_parquet(merged, path)
+    after = read_parquet(spark, path)
+    return table_changes(read_parquet(spark, before) if before else after.limit(0), after, "tconst")
+
+
 def cast_pieces(df: DataFrame, key: str = "tconst", col: str = "actor_names") -> DataFrame:
     """One ``(key, member)`` row per non-empty piece of the cast list."""
     return split_explode(df, [key], col, CAST_SEP, out="member")
@@ -250,6 +262,38 @@ def cast_track_record(spark: SparkSession, source_dir: str) -> DataFrame:
         count("_newcomers").alias("newcomers"), "mean_prior_titles", "prior_rating")
 
 
+def cast_partnerships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People who share at least two rated titles, with the mean rating of these and of the titles they made apart.
+
+    Only people with two titles or more are paired, title by title.  The ratings of
+    titles apart follow from each person's totals less what the pair shares.
+    """
+    titles = rated_titles(*_rated_dumps(spark, source_dir)) \
+        .select("tconst", F.col("averageRating").cast("double").alias("rating")).distinct()
+    people = read_dump(spark, source_dir, "name_basics", ["nconst", "primaryName"]) \
+        .groupBy("nconst").agg(F.min("primaryName").alias("name"))
+    credits = read_dump(spark, source_dir, "title_principals", ["tconst", "nconst"]) \
+        .join(titles.select("tconst"), "tconst", "left_semi").distinct()
+    path = new_version(stage_path(spark, source_dir, "rated_casts"))
+    write_parquet(skew_join(credits, people.select("nconst"), "nconst", "left_semi").join(titles, "tconst"), path)
+    cast = read_parquet(spark, path)
+    totals = [F.count(F.lit(1)).alias("titles"), F.count("rating").alias("rated"), F.sum("rating").alias("total")]
+    busy = cast.groupBy("nconst").agg(*totals).where("titles > 1")
+    together = skew_join(cast, busy.select("nconst"), "nconst", "left_semi") \
+        .groupBy("tconst", "rating").agg(F.array_sort(F.collect_list("nconst")).alias("cast")) \
+        .select("rating", "cast", F.posexplode("cast").alias("at", "nconst_a")) \
+        .select("rating", "nconst_a", F.explode(F.slice("cast", F.col("at") + 2, F.size("cast"))).alias("nconst_b")) \
+        .groupBy("nconst_a", "nconst_b").agg(*totals).where("titles > 1")
+    known = busy.drop("titles").join(people, "nconst")
+    for side in ("a", "b"):
+        together = together.join(known.select(*[F.col(c).alias(f"{c}_{side}") for c in known.columns]), f"nconst_{side}")
+    none = lambda c: F.coalesce(c, F.lit(0.0))
+    apart = F.col("rated_a") + F.col("rated_b") - 2 * F.col("rated")
+    return together.select(
+        "nconst_a", "nconst_b", "name_a", "name_b", "titles", F.try_divide("total", "rated").alias("joint_rating"),
+        F.try_divide(none("total_a") + none("total_b") - 2 * none("total"), apart).alias("apart_rating"))
+
+
 def cast_experience_by_person_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cast experience keyed on person ids, so namesakes stay apart.
 

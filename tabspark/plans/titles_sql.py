@@ -139,3 +139,29 @@ SELECT t.tconst, t.startYear, coalesce(cast_size, 0) AS cast_size, coalesce(vete
        coalesce(newcomers, 0) AS newcomers, mean_prior_titles, prior_rating
 FROM t LEFT JOIN s ON t.tconst = s.tconst AND t.startYear = s.startYear
 """
+
+# People who share two rated titles or more; titles apart are those with exactly one of the two in the cast.
+CAST_PARTNERSHIPS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT r.tconst, CAST(r.averageRating AS DOUBLE) AS rating
+  FROM title_ratings r WHERE r.tconst IN (SELECT tconst FROM title_basics) AND r.tconst NOT IN ('\N', '')),
+n AS (
+  SELECT nconst, min(NULLIF(NULLIF(primaryName, '\N'), '')) AS name
+  FROM name_basics WHERE nconst NOT IN ('\N', '') GROUP BY nconst),
+c AS (
+  SELECT DISTINCT t.tconst, t.rating, p.nconst
+  FROM title_principals p JOIN t ON p.tconst = t.tconst JOIN n ON p.nconst = n.nconst),
+j AS (
+  SELECT a.nconst AS nconst_a, b.nconst AS nconst_b, count(*) AS titles, avg(a.rating) AS joint_rating
+  FROM c a JOIN c b ON a.tconst = b.tconst AND a.rating IS NOT DISTINCT FROM b.rating AND a.nconst < b.nconst
+  GROUP BY ALL HAVING count(*) > 1),
+e AS (
+  SELECT nconst_a, nconst_b, tconst, rating FROM j JOIN c ON c.nconst = j.nconst_a
+  UNION ALL
+  SELECT nconst_a, nconst_b, tconst, rating FROM j JOIN c ON c.nconst = j.nconst_b),
+o AS (SELECT nconst_a, nconst_b, tconst, rating FROM e GROUP BY ALL HAVING count(*) = 1),
+x AS (SELECT nconst_a, nconst_b, avg(rating) AS apart_rating FROM o GROUP BY ALL)
+SELECT j.nconst_a, j.nconst_b, a.name AS name_a, b.name AS name_b, j.titles, j.joint_rating, x.apart_rating
+FROM j JOIN n a ON a.nconst = j.nconst_a JOIN n b ON b.nconst = j.nconst_b
+LEFT JOIN x ON x.nconst_a = j.nconst_a AND x.nconst_b = j.nconst_b
+"""

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tabspark.operators.encode import category_vocabularies, multi_hot_map, one_hot_map, token_vocabulary
-from tabspark.operators.regression import TwoFactorOLS
+from tabspark.operators.regression import TwoFactorOLS, term_effects
 
 
 def dense(rows: pd.DataFrame, levels: pd.DataFrame) -> dict[str, float]:
@@ -61,3 +61,19 @@ def test_encodings_take_fifty_thousand_values(spark):
     some = rows.where("kind in ('k0', 'k77')").select("kind", multi_hot_map("tags", tags, ";").alias("t"), one_hot_map(kinds).alias("k"))
     held = {r.kind: ({k for k, v in r.t.items() if v}, {k for k, v in r.k.items() if v}, len(r.t), len(r.k)) for r in some.collect()}
     assert held == {"k0": ({"v0", 'é"0'}, set(), 50_002, 49_999), "k77": ({"v77", 'é"1'}, {"kind_k77"}, 50_002, 49_999)}
+
+
+def test_effects_and_errors_equal_the_textbook_formulas(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.ones(300), rng.integers(0, 5, 300), rng.random(300) < 0.3, rng.normal(40, 9, 300)]).astype(float)
+    y = x @ [50_000.0, 900.0, -4_000.0, 70.0] + rng.normal(0, 2_000, 300)
+    twins = np.column_stack([x, x[:, 2], np.zeros(300), y])  # a flag that always agrees with another, and one nobody has
+    rows = spark.createDataFrame([(row.tolist(),) for row in twins], "v array<double>")
+    got = term_effects(rows, "v", ["one", "number", "flag", "age", "twin", "nobody"])
+    x = np.column_stack([x])
+    beta, inverse = np.linalg.lstsq(x, y, rcond=None)[0], np.linalg.inv(x.T @ x)
+    error = np.sqrt(((y - x @ beta) ** 2).sum() / (300 - 4) * np.diag(inverse))
+    for k in (0, 1, 3):
+        assert got[k][1] == (x[:, k] != 0).sum() and np.allclose(got[k][2:], [beta[k], error[k]], rtol=1e-6)
+    assert [row[2:] for row in (got[2], got[4], got[5])] == [(None, None)] * 3 and got[5][1] == 0
+    assert term_effects(rows.limit(1), "v", ["one", "number", "flag", "age", "twin", "nobody"])[0][3] is None

@@ -58,3 +58,28 @@ def test_state_pay_matches_plain_medians(spark, request, which):
         "Abbreviation": both.Abbreviation, "advertised_rows": both.count_a.fillna(0), "reported_rows": both.count_r.fillna(0),
         "advertised_median": both.median_a, "reported_median": both.median_r, "gap": both.median_r - both.median_a})
     assert_same(salary.state_pay_comparison(spark, source).toPandas(), expected, ["Abbreviation"])
+
+
+def test_drivers_equal_a_dense_fit(spark, small_dir):
+    cohort = survey.salary_impute_mean(spark, small_dir).toPandas()
+    got = {r.term: r for r in salary.salary_drivers(spark, small_dir).collect()}
+    columns = {"(intercept)": np.ones(len(cohort)), "Year": cohort.Year.to_numpy(float) - 2018}
+    columns |= {c: cohort[c].to_numpy(float) for c in salary.MIDPOINTS if cohort[c].notna().any()}
+    columns |= {f"DevType_{k}": cohort.devtype_flags.map(lambda m: float(m[k])).to_numpy() for k in cohort.devtype_flags[0]}
+    columns |= {k: cohort.category_flags.map(lambda m: float(m[k])).to_numpy() for k in cohort.category_flags[0]}
+    assert got.keys() == columns.keys()
+    x, y = np.column_stack(list(columns.values())), cohort.AnnualSalary.to_numpy(float)
+    scale = np.maximum(np.linalg.norm(x, axis=0), 1)
+    inverse = np.linalg.pinv(x / scale)
+    beta, rank = inverse @ y, np.linalg.matrix_rank(x / scale)
+    own = np.isclose(np.diag(inverse @ (x / scale)), 1, atol=1e-9)
+    variance = ((y - x / scale @ beta) ** 2).sum() / (len(y) - rank) if len(y) > rank else None
+    for k, term in enumerate(columns):
+        row = got[term]
+        assert row.rows == (x[:, k] != 0).sum() and (row.coefficient is not None) == own[k]
+        if own[k]:
+            assert np.isclose(row.coefficient, beta[k] / scale[k], rtol=1e-5, atol=1e-3)
+            if variance is None:
+                assert row.std_error is None
+            elif len(y) > rank + 3:
+                assert np.isclose(row.std_error, np.sqrt(variance * (inverse[k] ** 2).sum()) / scale[k], rtol=1e-4)

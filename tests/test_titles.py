@@ -22,6 +22,7 @@ SQL_CASES = [
     ("top_voted_titles", S.TOP_VOTED_TITLES_SQL, ["rank"]),
     ("top_credited_people", S.TOP_CREDITED_PEOPLE_SQL, ["rank"]),
     ("title_genres_long", S.TITLE_GENRES_LONG_SQL, ["tconst", "pos"]),
+    ("cast_partnerships", S.CAST_PARTNERSHIPS_SQL, ["nconst_a", "nconst_b"]),
     ("cast_track_record", S.CAST_TRACK_RECORD_SQL, None),
     ("genre_rating_summary", S.GENRE_RATING_SUMMARY_SQL, ["genre"]),
 ]
@@ -124,3 +125,18 @@ def test_glimpse(spark, odd_dir):
     assert g.position.tolist() == list(range(1, 9))
     first = g[g.column == "tconst"].iloc[0]
     assert first["sample"].count(", ") == min(first["rows"], 5) - 1
+
+
+def test_refresh_lists_what_differs(spark, tmp_path):
+    schema = "tconst string, averageRating float, genres string"
+    earlier = [("a", 1.0, None), ("b", 2.0, "x"), ("c", 3.0, "x"), ("d", None, "y"), ("d", 4.0, "y")]
+    newer = [("a", 1.0, None), ("b", 2.5, None), ("d", 4.0, "y"), ("d", None, "y"), ("e", 5.0, "z")]
+    first = titles.refresh_titles(spark, spark.createDataFrame(earlier, schema), str(tmp_path))
+    second = titles.refresh_titles(spark, spark.createDataFrame(newer, schema), str(tmp_path))
+    again = titles.refresh_titles(spark, spark.createDataFrame(newer, schema), str(tmp_path))
+    assert {tuple(r) for r in first.collect()} == {(k, "added", None) for k in "abcd"}
+    assert {r.tconst: (r.change, r.changed_columns) for r in second.collect()} == {
+        "b": ("changed", ["averageRating", "genres"]), "c": ("removed", None), "e": ("added", None)}
+    assert again.isEmpty()
+    stored = spark.read.parquet(newest_version(spark, str(tmp_path))).collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(newer, key=str)
