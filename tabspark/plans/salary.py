@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabspark import presets as P
+from tabspark.functions.arrays import split_pieces
 from tabspark.operators.aggregates import exact_quantiles
+from tabspark.operators.encode import text_array
 from tabspark.operators.joins import lookup_join
 from tabspark.operators.regression import term_effects
 from tabspark.operators.sampling import train_test_split
 from tabspark.plans import pay, survey
 from tabspark.session import stage_path
+from tabspark.sources import storage
 from tabspark.sources.stages import new_version, read_parquet, write_parquet
 
 LABEL = "AnnualSalary"
@@ -134,6 +139,41 @@ def state_pay_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("gap", F.col("reported_median") - F.col("advertised_median"))
 
 
+def estimate_salaries(wide: DataFrame, model: GBTRegressionModel | None, features: list[str]) -> DataFrame:
+    """Expected annual salary of wide survey rows, each from its own answers alone.
+
+    ``features`` are the names that ``salary_rows`` gives for the model's vector.  Answers without a name there count as
+    not given; without a model there is no estimate.
+    """
+    keys = ["response_id", F.col("Year").cast("long").alias("Year")]
+    if model is None:
+        return wide.select(*keys, F.lit(None).cast("double").alias("estimate"))
+    answers = wide.withColumn("gender_grouped", survey.gender_group())
+    text = [f.name for f in answers.schema if isinstance(f.dataType, T.StringType) and f.name not in P.COHORT_DROPPED]
+    roles = F.coalesce(split_pieces("DevType", ";"), F.array().cast("array<string>"))
+    given = F.concat(roles, F.array_compact(F.array(*[F.concat(F.lit(f"{c}_"), c) for c in text])))
+    flags = F.transform(F.array(given), lambda own: F.transform(
+        text_array(features[len(MIDPOINTS):]), lambda name: F.array_contains(own, name).cast("double")))[0]
+    values = F.concat(F.array(*[F.coalesce(c, F.lit(MISSING)) for c in MIDPOINTS]), flags)
+    return model.transform(answers.select(*keys, array_to_vector(values).alias("features"))) \
+        .select("response_id", "Year", F.col("prediction").alias("estimate"))
+
+
+def unreported_salary_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salaries to be expected of United States respondents who left the pay question unanswered.
+
+    Boosted trees are fitted to the whole cohort and saved with the names of their features, to score later responses.
+    """
+    rows, features = salary_rows(spark, source_dir, "removed")
+    model = None if rows.isEmpty() else boosted().fit(rows)
+    if model is not None:
+        path = stage_path(spark, source_dir, "salary_estimator")
+        model.write().overwrite().save(f"{path}/model")
+        storage.write_note(spark, f"{path}/features", json.dumps(features))
+    wide = survey.widen(survey.build_survey_merge(spark, source_dir))
+    return estimate_salaries(survey.cohort_candidates(wide).where(F.col(LABEL).isNull()), model, features)
+
+
 def salary_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each answer moves annual salary when all others are held equal, with standard errors.
 

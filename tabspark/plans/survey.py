@@ -209,6 +209,11 @@ def survey_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohort
 
+def cohort_candidates(wide: DataFrame) -> DataFrame:
+    """Wide rows of the cohort's country and years, whatever their pay."""
+    return wide.where((F.col("Country") == P.COHORT_COUNTRY) & ~F.col("Year").isin(P.COHORT_EXCLUDED_YEARS))
+
+
 def cohort_from_wide(wide: DataFrame, keep_outliers: bool = False) -> DataFrame:
     """The encoded United States salary cohort from wide rows.
 
@@ -218,8 +223,7 @@ def cohort_from_wide(wide: DataFrame, keep_outliers: bool = False) -> DataFrame:
     salary outliers by the IQR rule (unless they are kept) and one-hot encodes
     the remaining text columns (smallest level left out).
     """
-    base = wide.where((F.col("Country") == P.COHORT_COUNTRY)
-                      & ~F.col("Year").isin(P.COHORT_EXCLUDED_YEARS))
+    base = cohort_candidates(wide)
     roles = token_vocabulary(base, "DevType", ";")
     rows = base.where(F.col("AnnualSalary") > 1).select(
         *base.columns, gender_group().alias("gender_grouped"),

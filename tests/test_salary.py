@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tabspark import presets as P
 from tabspark.plans import pay, salary, survey
 from tabspark.session import stage_path
+from tabspark.sources import storage
 from tabspark.sources.stages import newest_version
 from tests.sqlcheck import assert_same
 
@@ -83,3 +87,21 @@ def test_drivers_equal_a_dense_fit(spark, small_dir):
                 assert row.std_error is None
             elif len(y) > rank + 3:
                 assert np.isclose(row.std_error, np.sqrt(variance * (inverse[k] ** 2).sum()) / scale[k], rtol=1e-4)
+
+
+def test_estimates_use_each_response_alone(spark, small_dir):
+    made = salary.unreported_salary_estimate(spark, small_dir).collect()
+    wide = survey.cohort_candidates(survey.survey_wide(spark, small_dir))
+    silent = wide.where("AnnualSalary is null")
+    assert sorted((r.response_id, r.Year) for r in made) == sorted((r.response_id, r.Year) for r in silent.collect())
+    path = stage_path(spark, small_dir, "salary_estimator")
+    model, features = GBTRegressionModel.load(f"{path}/model"), json.loads(storage.read_note(spark, f"{path}/features"))
+    before = {r.response_id: r.estimate for r in made}
+    some = salary.estimate_salaries(silent.where("response_id % 3 = 0"), model, features).collect()
+    assert some and all(r.estimate == before[r.response_id] for r in some)
+    assert salary.estimate_salaries(silent, None, []).where("estimate is not null").isEmpty()
+    # Rows of the cohort itself get the features that the model was fitted on.
+    rows, names = salary.salary_rows(spark, small_dir, "removed")
+    fitted = {r.response_id: r.prediction for r in model.transform(rows).collect()}
+    scored = {r.response_id: r.estimate for r in salary.estimate_salaries(wide, model, features).collect()}
+    assert names == features and fitted and all(scored[k] == v for k, v in fitted.items())
