@@ -154,7 +154,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         df = df.withColumn("_read", chosen).withColumn(f"{name}_words", F.split(F.lower("_read"), " "))
         return df.withColumn(f"{name}_template", F.split(template(F.col("_read")), " ")).drop("text", "_read")
 
-    lined = with_words(documents.select("doc_id", "text").join(few(found), "doc_id"), "doc").drop("doc_template")
+    # The ids alone are small enough to be sent where the runs are not; then only texts with runs are moved.
+    texts = documents.select("doc_id", "text").join(few(found.select("doc_id").distinct()), "doc_id", "left_semi")
+    lined = with_words(texts.join(few(found), "doc_id"), "doc").drop("doc_template")
     # Stored, so that words are split once for each row and not again wherever they are read.
     lined = staged.write(with_words(lined.join(few(asked), "item_id"), "item"), "lined")
     return (compared(lined)

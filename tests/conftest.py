@@ -43,3 +43,12 @@ def mid_dir() -> str:
 def odd_dir() -> str:
     """Small copies of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def disk_used(spark):
+    """A function that gives the bytes of shuffled and spilled rows now on disk."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(manager.localDirsString())
+    return lambda: sum(os.path.getsize(os.path.join(place, name)) for folder in folders
+                       for place, _, names in os.walk(folder) for name in names)

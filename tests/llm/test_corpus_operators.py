@@ -73,6 +73,24 @@ def test_reparameterised_questions_are_found(spark):
     assert contamination.contaminated(docs.limit(0), items).count() == contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_only_texts_with_runs_of_a_question_are_moved(spark, disk_used, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MOST_SENT", 8000)  # less than the runs found, more than their documents' ids
+    question = "every morning the old baker carries two heavy baskets of warm bread down the steep road to the harbour where hungry sailors wait for their first meal"
+    rng = np.random.default_rng(6)
+    other = [" ".join("".join(map(chr, word)) for word in rng.integers(97, 123, (1500, 6))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate([question] * 20 + other)), "doc_id long, text string").repartition(4).persist()
+    docs.count()
+    before, limit = disk_used(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = contamination.contaminated(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        docs.unpersist()
+    assert sorted(row.doc_id for row in got) == list(range(20))
+    assert disk_used() - before < 1_000_000
+
+
 def test_values_may_change_one_by_one_or_become_equal(spark):
     pairs = [("The mill was built in 2010 by two brothers and sold again in late 2010 to a bank", ("late 2010", "late 2011")),
              ("there are 3 apples and 5 pears in a bowl on the table by the door", ("3 apples and 5", "4 apples and 4")),
