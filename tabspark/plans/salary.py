@@ -8,8 +8,8 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +18,7 @@ from tabspark import presets as P
 from tabspark.functions.arrays import split_pieces
 from tabspark.operators.aggregates import exact_quantiles
 from tabspark.operators.encode import text_array
+from tabspark.operators.forest import Forest, Settings, bin_rows, fit_forest
 from tabspark.operators.joins import lookup_join
 from tabspark.operators.regression import term_effects
 from tabspark.operators.sampling import train_test_split
@@ -35,10 +36,15 @@ SEED = 42
 TREES = 100
 
 
-def forest() -> RandomForestRegressor:
-    """Bootstrapped trees that try all features at each split, grown as deep as MLlib allows."""
-    return RandomForestRegressor(labelCol=LABEL, numTrees=TREES, maxDepth=30, featureSubsetStrategy="all",
-                                 bootstrap=True, seed=SEED, cacheNodeIds=True)
+def forest(rows: DataFrame, stage: str) -> Forest:
+    """Bootstrapped trees that try all features at each split, grown to a depth of 30 and stored under ``stage``."""
+    return fit_forest(bin_rows(with_array(rows), "x", LABEL, new_version(f"{stage}/rows")), Settings(TREES, seed=SEED),
+                      f"{stage}/branches")
+
+
+def with_array(rows: DataFrame) -> DataFrame:
+    """``rows`` with the feature vector as the array ``x`` too."""
+    return rows.withColumn("x", vector_to_array("features"))
 
 
 def boosted(trees: int = TREES) -> GBTRegressor:
@@ -47,7 +53,7 @@ def boosted(trees: int = TREES) -> GBTRegressor:
                         cacheNodeIds=True)
 
 
-MODELS = {"forest": forest, "boosted": boosted}
+MODELS = ("forest", "boosted")
 
 
 def salary_rows(spark: SparkSession, source_dir: str, outliers: str) -> tuple[DataFrame, list[str]]:
@@ -93,14 +99,15 @@ def salary_untuned_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def fitted(job: tuple[str, str]):
         name, outliers = job
-        return MODELS[name]().fit(tables[outliers][0].where("split = 'train'"))
+        train = tables[outliers][0].where("split = 'train'")
+        return boosted().fit(train) if name == "boosted" else forest(train, stage_path(spark, source_dir, f"salary_forest_{outliers}"))
 
     with ThreadPoolExecutor(max_workers=len(MODELS) * 2) as pool:
         models = dict(zip(jobs, pool.map(fitted, jobs)))
     reports, residuals, counts, importance = [], [], [], []
     for (name, outliers), model in models.items():
         rows, features = tables[outliers]
-        predicted = model.transform(rows).select(
+        predicted = (model.transform(rows) if name == "boosted" else model.predict(with_array(rows), "x")).select(
             "response_id", "split", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"),
             (F.col(LABEL) - F.col("prediction")).alias("residual"))
         reports.append(fit_report(predicted).select(F.lit(name).alias("model"), F.lit(outliers).alias("outliers"), "*"))
@@ -108,7 +115,7 @@ def salary_untuned_models(spark: SparkSession, source_dir: str) -> DataFrame:
             residuals.append(predicted.where("split = 'test'").drop("split").withColumn("outliers", F.lit(outliers)))
             counts += [(outliers, *row) for row in split_counts(model, features)]
         else:
-            importance += [(outliers, *row) for row in zip(features, model.featureImportances.toArray().tolist())]
+            importance += [(outliers, *row) for row in zip(features, model.importances())]
     result_schema = "model string, outliers string, split string, rows long, mae double, rmse double, r2 double"
     if not reports:
         return spark.createDataFrame([], result_schema)
