@@ -1,12 +1,13 @@
-"""Class caps and text decoding on invented rows."""
+"""Class caps, splits and text decoding on invented rows."""
 
 import html
+import math
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tabspark.functions.text import strip_tags
-from tabspark.operators.sampling import seeded_hash, stratified_cap
+from tabspark.operators.sampling import seeded_hash, split_wide_rows, stratified_cap, train_test_split
 
 
 def test_capped_classes_are_the_first_rows_in_hash_order(spark):
@@ -34,3 +35,17 @@ def test_entities_are_decoded_once(spark):
     assert [row.out for row in got] == [html.unescape(row.t.replace("<i>", "").replace("</i>", "")) for row in got]
     odd = spark.createDataFrame([("&#xD800;&#9999999; &#0;",), (None,)], "t string").select(strip_tags("t")).collect()
     assert [row[0] for row in odd] == ["&#xD800;&#9999999; &#0;", None]
+
+
+def test_wide_rows_are_split_where_they_are(spark, disk_used):
+    rows = spark.range(3000).selectExpr("id", "transform(sequence(1, 200), i -> double(hash(id, i))) as x")
+    before = disk_used()
+    wide = split_wide_rows(rows, 0.2, ["id"]).select("id", "split", F.size("x")).collect()
+    assert disk_used() - before < 3000 * 200
+    assert {(r[0], r[1]) for r in wide} == {tuple(r) for r in train_test_split(rows.select("id"), 0.2, ["id"]).collect()}
+
+
+def test_wide_split_is_exact_with_copies_of_keys(spark):
+    for rows in (spark.range(50).selectExpr("id div 20 as id"), spark.range(7).selectExpr("cast(null as long) as id"), spark.range(0)):
+        split = [r["split"] for r in split_wide_rows(rows, 0.3, ["id"]).collect()]
+        assert len(split) == rows.count() and split.count("test") == math.ceil(len(split) * 3 / 10)
